@@ -53,6 +53,9 @@ NAMED_REFERENCES = [
     ("reg", "®", True),
 ]
 
+# Tags whose attributes the element features read; other elements carry only
+# their tag, which keeps parsing cheap on text-heavy pages.
+ATTRIBUTE_TAGS = ["a", "form", "img", "script", "link", "meta", "input"]
 # Attributes the element features read.
 ELEMENT_ATTRIBUTES = [("src", "src"), ("href", "href"), ("action", "action"),
                       ("name", "name"), ("http_equiv", "http-equiv"), ("type", "type")]
@@ -123,42 +126,60 @@ def _attr_value(a: Column) -> Column:
     has_eq = a.rlike(r"^[^\s/>][^\s/=>]*+\s*+=")
     quoted = raw.rlike(r"^(\"[^\"]*\"|'[^']*')$")
     v = F.when(quoted, F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(raw)
-    return F.when(has_eq, v).otherwise(F.lit(""))
+    return F.when(has_eq, unescape(v)).otherwise(F.lit(""))
 
 
 def _named(attr: str):
     return lambda a: a["n"] == F.lit(attr)
 
 
-def _element(t: Column) -> Column:
+def _token_parts(t: Column) -> Column:
+    """First pass over a token: tag name, open-tag length and container flag."""
     name_tok = F.regexp_extract(t, TAG_NAME_PATTERN, 0)
-    tag = F.lower(F.regexp_extract(t, TAG_NAME_PATTERN, 1))
     is_container = t.rlike(r"^(?i)<(script|style|title)[\s>]")
-    open_tag = F.when(is_container, F.substring_index(t, ">", 1)).otherwise(t)
-    attr_text = F.substring(open_tag, F.length(name_tok) + 1, F.lit(1 << 30))
+    open_len = F.when(is_container, F.length(F.substring_index(t, ">", 1))).otherwise(F.length(t))
+    return F.struct(t.alias("t"),
+                    F.lower(F.regexp_extract(t, TAG_NAME_PATTERN, 1)).alias("tag"),
+                    F.length(name_tok).alias("name_len"),
+                    open_len.alias("open_len"),
+                    is_container.alias("c"))
+
+
+def _with_attrs(p: Column) -> Column:
+    """Second pass: parse attributes once, only for tags whose attributes are read."""
+    attr_text = F.substring(p["t"], p["name_len"] + 1, p["open_len"] - p["name_len"])
     attrs = F.transform(
         F.regexp_extract_all(attr_text, F.lit(ATTRIBUTE_PATTERN), F.lit(0)),
         lambda a: F.struct(F.lower(F.regexp_extract(a, ATTRIBUTE_NAME_PATTERN, 1)).alias("n"),
                            _attr_value(a).alias("v")),
     )
+    return F.struct(p["t"].alias("t"), p["tag"].alias("tag"), p["open_len"].alias("open_len"),
+                    p["c"].alias("c"),
+                    F.when(p["tag"].isin(*ATTRIBUTE_TAGS), attrs).alias("attrs"))
+
+
+def _element(p: Column) -> Column:
+    """Third pass: the element struct from the parsed parts."""
+    tag = p["tag"]
     fields = [tag.alias("tag")]
     for out, attr in ELEMENT_ATTRIBUTES:
-        last = F.try_element_at(F.filter(attrs, _named(attr)), F.lit(-1))
-        fields.append(unescape(last["v"]).alias(out))
-    body = F.substring(t, F.length(open_tag) + 2, F.lit(1 << 30))
-    script_text = F.regexp_replace(body, r"(?is)</script\s*+>\z", "")
-    style_text = F.regexp_replace(body, r"(?is)</style\s*+>\z", "")
-    title_text = unescape(F.regexp_replace(body, r"(?is)</title\s*+>\z", ""))
-    text = (F.when(~is_container, F.lit(None).cast("string"))
-             .when(tag == "script", script_text)
-             .when(tag == "style", style_text)
-             .when(tag == "title", title_text))
+        last = F.try_element_at(F.filter(p["attrs"], _named(attr)), F.lit(-1))
+        fields.append(last["v"].alias(out))
+    body = F.substring(p["t"], p["open_len"] + 2, F.lit(1 << 30))
+    text = (F.when(~p["c"], F.lit(None).cast("string"))
+             .when(tag == "script", F.regexp_replace(body, r"(?is)</script\s*+>\z", ""))
+             .when(tag == "style", F.regexp_replace(body, r"(?is)</style\s*+>\z", ""))
+             .when(tag == "title",
+                   unescape(F.regexp_replace(body, r"(?is)</title\s*+>\z", ""))))
     fields.append(text.alias("text"))
     return F.struct(*fields)
 
 
 def page_elements(html: Column) -> Column:
-    """Array of element structs of a page text, in document order."""
+    """Array of element structs of a page text, in document order.
+
+    Built in three passes over the token array so that each token's tag name and
+    attribute list are computed once, not once per field that reads them."""
     tokens = F.regexp_extract_all(html, F.lit(TOKEN_PATTERN), F.lit(0))
     kept = F.filter(tokens, lambda t: ~t.startswith("<!--") & t.contains(">"))
-    return F.transform(kept, _element)
+    return F.transform(F.transform(F.transform(kept, _token_parts), _with_attrs), _element)

@@ -45,7 +45,12 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
     re-delivered copies of a fetch collapse in it. URLs without a successful fetch
     have no row.
     """
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed partition count on the URL key: the aggregation reuses this exchange, and
+    # the CPU-heavy parsing that follows keeps one task per partition even when the
+    # text is small enough that adaptive execution would merge everything into one.
     best = (successful_fetches(pages)
+            .repartition(n, "url")
             .groupBy("url")
             .agg(F.max_by(F.struct("fetch_id", "fetched_at", "body"),
                           F.struct("fetched_at", "fetch_id")).alias("b")))
@@ -71,7 +76,11 @@ def _is_resource_tag(e: Column) -> Column:
 
 
 def _bad(u: Column) -> Column:
-    return netloc_is_malformed(url_netloc(u))
+    # only a URL holding a bracket can have a malformed netloc; the full check runs
+    # for those alone
+    return F.when(u.contains("[") | u.contains("]"),
+                  F.transform(F.array(url_netloc(u)), netloc_is_malformed)[0]).otherwise(
+        F.lit(False))
 
 
 def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

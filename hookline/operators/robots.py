@@ -183,10 +183,11 @@ def robots_allowed(urls: DataFrame, robots: DataFrame, url_col: str = "URL",
     policies = origin_policies(robots, user_agent).withColumnRenamed("origin", "_po")
     u = urls.withColumn("origin", url_origin(F.col(url_col)))
     j = u.join(policies, u["origin"] == policies["_po"], "left")
-    target = normalised_target(F.col(url_col))
-    j = j.withColumn("_t", target)
-    first = F.try_element_at(
-        F.filter("rules", lambda r: (r["path"] == "*") | F.col("_t").startswith(r["path"])),
-        F.lit(1))
-    allowed = F.coalesce(first["allow"], F.lit(True))
-    return j.withColumn("allowed", allowed).drop("_po", "rules", "_t")
+    # The target is passed into the rule scan as a lambda variable so it is computed
+    # once per URL, not once per rule.
+    target = F.array(normalised_target(F.col(url_col)))
+    first = F.transform(target, lambda t: F.try_element_at(
+        F.filter("rules", lambda r: (r["path"] == "*") | t.startswith(r["path"])),
+        F.lit(1))["allow"])[0]
+    allowed = F.coalesce(first, F.lit(True))
+    return j.withColumn("allowed", allowed).drop("_po", "rules")

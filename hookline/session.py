@@ -56,7 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint folder for files a job writes."""
+    """A new, unique, not yet existing path below the checkpoint folder for files a
+    job writes."""
     base = checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
@@ -64,4 +65,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         import uuid
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), "out")
