@@ -118,3 +118,53 @@ def label_encode(spark: SparkSession, folder: str) -> DataFrame:
 def drop_leaky_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled list without the 23 suspected leakage attributes."""
     return PR.drop_leaky(read_url_records(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these jobs return; the tests
+# compare the jobs with it on small tables.
+
+_DOMAIN_SQL = (
+    "lower(regexp_extract(regexp_replace(regexp_replace(URL, '^[\\x00-\\x20]+', ''), "
+    "'[\\t\\r\\n]', '', 'g'), '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#:]*)', 1))"
+)
+
+URL_DOMAIN_SQL = f"SELECT record_id, {_DOMAIN_SQL} AS domain FROM url_records"
+
+TOP_DOMAINS_SQL = f"""
+WITH d AS (SELECT {_DOMAIN_SQL} AS domain, label FROM url_records WHERE URL IS NOT NULL),
+a AS (SELECT domain, count(*) AS records,
+             CAST(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS class1
+      FROM d GROUP BY domain)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, domain ASC) AS INTEGER) AS rank,
+       domain, records, class1
+FROM a ORDER BY records DESC, domain ASC LIMIT 20
+"""
+
+LABEL_BALANCE_BY_TLD_SQL = """
+SELECT TLD, count(*) AS records,
+       CAST(sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS BIGINT) AS class1,
+       sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) / count(*)::DOUBLE AS share1
+FROM url_records GROUP BY TLD
+"""
+
+FILL_CATEGORICAL_SQL = """
+SELECT record_id, coalesce(Domain, 'Unknown') AS Domain, coalesce(TLD, 'Unknown') AS TLD,
+       coalesce(Title, 'Unknown') AS Title
+FROM url_records
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT record_id,
+  CAST(dense_rank() OVER (ORDER BY coalesce(Domain, 'Unknown')) - 1 AS BIGINT) AS Domain,
+  CAST(dense_rank() OVER (ORDER BY coalesce(TLD, 'Unknown')) - 1 AS BIGINT) AS TLD,
+  CAST(dense_rank() OVER (ORDER BY coalesce(Title, 'Unknown')) - 1 AS BIGINT) AS Title
+FROM url_records
+"""
+
+DUPLICATE_URL_CONFLICTS_SQL = (
+    "SELECT URL, count(*) AS records, count(DISTINCT label) AS labels, "
+    "count(DISTINCT label) > 1 AS label_conflict, "
+    "count(DISTINCT struct_pack("
+    + ", ".join(f"{c} := {c}" for c in ATTRIBUTE_NAMES)
+    + ")) > 1 AS attribute_conflict FROM url_records GROUP BY URL HAVING count(*) >= 2"
+)

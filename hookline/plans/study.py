@@ -340,3 +340,52 @@ def ensemble_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     imp = MO.mean_importances(forest, boosted)
     table = spark.createDataFrame(list(zip(fit.selected, imp)), "feature string, importance double")
     return SE.top_by_score(table, "importance", 10)
+
+
+# Reference SQL (DuckDB dialect) stating what some of these jobs return; the tests
+# compare the jobs with it on small tables.
+
+CLASS_QUOTAS_SQL = """
+WITH a AS (
+  SELECT count(*) AS N, avg(label::DOUBLE) AS p,
+         sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS n1,
+         sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS n0
+  FROM url_records
+), q AS (
+  SELECT *, CASE WHEN 10000 >= N THEN n1 ELSE CAST(floor(p * 10000.0) AS BIGINT) END AS q1 FROM a
+)
+SELECT 0 AS label, CAST(CASE WHEN 10000 >= N THEN n0 ELSE 10000 - q1 END AS BIGINT) AS quota,
+       CAST(n0 AS BIGINT) AS available FROM q
+UNION ALL
+SELECT 1, CAST(q1 AS BIGINT), CAST(n1 AS BIGINT) FROM q
+"""
+
+BALANCED_WEIGHTS_SQL = """
+WITH c AS (SELECT label, count(*) AS nc FROM url_records GROUP BY label),
+t AS (SELECT sum(nc) AS n, count(*) AS k FROM c)
+SELECT r.record_id, r.label, CAST(t.n AS DOUBLE) / (t.k * c.nc) AS weight
+FROM url_records r JOIN c ON r.label = c.label CROSS JOIN t
+"""
+
+STRATIFIED_FOLDS_SQL = """
+WITH c AS (SELECT label, count(*) AS nc FROM url_records GROUP BY label),
+s AS (
+  SELECT label, nc,
+         coalesce(sum(nc) OVER (ORDER BY label ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+           AS start
+  FROM c
+), f AS (
+  SELECT s.label, t.i AS fold, ((t.i - s.start) % 5 + 5) % 5 AS first, s.nc FROM s, range(5) t(i)
+), g AS (
+  SELECT label, fold, CASE WHEN first >= nc THEN 0 ELSE (nc - 1 - first) // 5 + 1 END AS size FROM f
+), b AS (
+  SELECT label, fold, sum(size) OVER (PARTITION BY label ORDER BY fold) - size AS lo,
+         sum(size) OVER (PARTITION BY label ORDER BY fold) AS hi
+  FROM g
+), r AS (
+  SELECT record_id, label, row_number() OVER (PARTITION BY label ORDER BY record_id) AS rk
+  FROM url_records
+)
+SELECT r.record_id, r.label, CAST(b.fold AS INTEGER) AS fold
+FROM r JOIN b ON r.label = b.label AND r.rk > b.lo AND r.rk <= b.hi
+"""
