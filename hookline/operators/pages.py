@@ -64,7 +64,8 @@ def _count(els: Column, pred) -> Column:
 
 
 def _any(els: Column, pred) -> Column:
-    return F.exists(els, pred).cast("int")
+    # a null test (absent attribute) counts as false, not as unknown
+    return F.exists(els, lambda e: F.coalesce(pred(e), F.lit(False))).cast("int")
 
 
 def _resource(e: Column) -> Column:
@@ -102,11 +103,12 @@ def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     void = F.col("_bad") | F.exists(
         els,
-        lambda e: ((e["tag"] == "a") & e["href"].isNotNull() & _bad(e["href"]))
-        | ((e["tag"] == "form") & e["action"].isNotNull() & ~e["action"].startswith("/")
-           & _bad(e["action"]))
-        | (_is_resource_tag(e) & F.coalesce(_resource(e).startswith("http"), F.lit(False))
-           & _bad(_resource(e))),
+        lambda e: F.coalesce(
+            ((e["tag"] == "a") & e["href"].isNotNull() & _bad(e["href"]))
+            | ((e["tag"] == "form") & e["action"].isNotNull() & ~e["action"].startswith("/")
+               & _bad(e["action"]))
+            | (_is_resource_tag(e) & F.coalesce(_resource(e).startswith("http"), F.lit(False))
+               & _bad(_resource(e))), F.lit(False)),
     )
     jsc = F.col("_js")
     flags = []
