@@ -7,6 +7,7 @@ fits the three and :class:`SoftVotingModel` averages their class-1 probabilities
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -32,6 +33,22 @@ def balanced_weights(df: DataFrame, label: str = "label", weight: str = "weight"
     return df.withColumn(weight, w.cast("double") if w is not None else F.lit(None).cast("double"))
 
 
+ROWS_PER_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache ``df`` on as many partitions as its row count needs.
+
+    Iterative learners run one distributed job per iteration; a small training set
+    spread over many partitions pays task overhead on every one of them, while a
+    large one keeps its parallelism."""
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    have = df.rdd.getNumPartitions()
+    sized = df.coalesce(want) if want < have else df
+    return sized.persist()
+
+
 def with_vector(df: DataFrame, array_col: str = "features", out: str = "_fv") -> DataFrame:
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
@@ -68,8 +85,8 @@ def fit_boosted(train: DataFrame, p: EnsembleParams = EnsembleParams(), label: s
     """Gradient-boosted trees with logistic loss, unweighted rows."""
     gbt = GBTClassifier(labelCol=label, featuresCol=features, maxIter=p.rounds,
                         maxDepth=p.boost_depth, stepSize=p.rate, lossType="logistic",
-                        seed=p.seed, probabilityCol="_prob_gb", rawPredictionCol="_raw_gb",
-                        predictionCol="_pred_gb")
+                        seed=p.seed, predictionCol="_pred_gb")
+    gbt.setProbabilityCol("_prob_gb").setRawPredictionCol("_raw_gb")
     return gbt.fit(train)
 
 
@@ -136,16 +153,25 @@ class SoftVotingEnsemble:
         self.features = features
 
     def fit(self, train: DataFrame) -> SoftVotingModel:
-        train = train.select(self.label, self.features).persist()
+        """Fit the three models on the same cached rows as concurrent Spark jobs."""
+        train = right_sized(train.select(self.label, self.features))
         try:
-            f = fit_forest(train, self.params, self.label, self.features)
-            b = fit_boosted(train, self.params, self.label, self.features)
-            lg = fit_logistic(train, self.params, self.label, self.features)
+            with ThreadPoolExecutor(max_workers=3) as pool:
+                futures = [pool.submit(f, train, self.params, self.label, self.features)
+                           for f in (fit_forest, fit_boosted, fit_logistic)]
+                f, b, lg = (x.result() for x in futures)
         finally:
             train.unpersist()
         return SoftVotingModel(f, b, lg, self.params.weights)
 
 
+def fit_many(ensemble: SoftVotingEnsemble, trains: list[DataFrame],
+             workers: int = 4) -> list[SoftVotingModel]:
+    """Fit one ensemble per training frame, several at a time as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(ensemble.fit, trains))
+
+
 def mean_importances(forest, boosted) -> list[float]:
     """Average of the two models' normalised feature importances."""
     a = forest.featureImportances.toArray()

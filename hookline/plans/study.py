@@ -314,16 +314,18 @@ def ensemble_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
               .collect()}
     m = sum(counts.values()) - counts.get(0, 0)
     sizes = sorted({int(f * m) for f in LEARNING_FRACTIONS})
-    rows = []
+    jobs = []
     for fold in range(5):
         others = ranked(train.where(F.col("fold") != fold), [F.col("record_id")], rank_col="_pos")
         held = train.where(F.col("fold") == fold)
         for size in sizes:
-            part = others.where(F.col("_pos") <= size)
-            model = MO.SoftVotingEnsemble().fit(part)
-            tr = ME.roc_auc(model.transform(part).select("label", "score")).first()["auc"]
-            va = ME.roc_auc(model.transform(held).select("label", "score")).first()["auc"]
-            rows.append((size, tr, va))
+            jobs.append((size, others.where(F.col("_pos") <= size), held))
+    models = MO.fit_many(MO.SoftVotingEnsemble(), [part for _, part, _ in jobs])
+    rows = []
+    for (size, part, held), model in zip(jobs, models):
+        tr = ME.roc_auc(model.transform(part).select("label", "score")).first()["auc"]
+        va = ME.roc_auc(model.transform(held).select("label", "score")).first()["auc"]
+        rows.append((size, tr, va))
     res = spark.createDataFrame(rows, "train_size bigint, train_auc double, val_auc double")
     return res.groupBy("train_size").agg(F.avg("train_auc").alias("train_auc"),
                                          F.avg("val_auc").alias("val_auc"))
