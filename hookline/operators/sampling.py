@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hookline.operators.ordering import ranked, seeded_key
@@ -42,20 +42,43 @@ def class_quotas(df: DataFrame, n: int = 10000, label: str = "label") -> DataFra
 
 
 def stratified_sample(df: DataFrame, n: int = 10000, seed: int = 42, key: str = "record_id",
-                      label: str = "label") -> DataFrame:
+                      label: str = "label", bucket_digits: int = 4) -> DataFrame:
     """Exactly the class quotas of ``df`` without replacement.
 
     Rows are ordered within each class by a seeded hash of ``key`` and the first
-    ``quota`` rows are kept. Raises ``ValueError`` when a quota exceeds its class.
+    ``quota`` rows are kept. The full table only meets a map-side-combined count of
+    rows per class and leading hash digits; the boundary bucket of each class is
+    found on that small table, and only rows at or below it are ranked.
+    Raises ``ValueError`` when a quota exceeds its class.
     """
-    quotas = class_quotas(df, n, label)
-    bad = quotas.where(F.col("quota") > F.col("available")).count()
-    if bad:
+    quotas = {r[label]: (r["quota"], r["available"]) for r in class_quotas(df, n, label).collect()}
+    if any(q > a for q, a in quotas.values()):
         raise ValueError("a class quota exceeds the class size")
-    h = df.withColumn("_h", seeded_key(seed, "sample", F.col(key)))
-    r = ranked(h, [F.col("_h"), F.col(key)], by=[label])
-    q = F.broadcast(quotas.select(label, "quota"))
-    return r.join(q, label).where(F.col("_rank") <= F.col("quota")).drop("_h", "_rank", "quota")
+    h = (df.withColumn("_h", seeded_key(seed, "sample", F.col(key)))
+           .withColumn("_b", F.substring("_h", 1, bucket_digits)))
+    counts = h.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.withColumn("_cum", F.sum("_n").over(
+        Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
+    bounds = {}
+    for c, (q, _) in quotas.items():
+        if q <= 0:
+            continue
+        row = (running.where((F.col(label) == c) & (F.col("_cum") >= q))
+                      .agg(F.min("_b").alias("b")).first())
+        bounds[c] = row["b"]
+    if not bounds:
+        return df.limit(0)
+    keep = None
+    for c, b in bounds.items():
+        cond = (F.col(label) == c) & (F.col("_b") <= b)
+        keep = cond if keep is None else keep | cond
+    cand = h.where(keep)
+    r = ranked(cand, [F.col("_h"), F.col(key)], by=[label])
+    limit = None
+    for c, (q, _) in quotas.items():
+        cond = (F.col(label) == c) & (F.col("_rank") <= q)
+        limit = cond if limit is None else limit | cond
+    return r.where(limit).drop("_h", "_b", "_rank")
 
 
 def seeded_shuffle(df: DataFrame, seed: int = 42, key: str = "record_id",

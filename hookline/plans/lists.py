@@ -35,11 +35,11 @@ def url_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def ip_host_census(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: listed URLs whose host is an IP address in any accepted spelling."""
-    f = url_features(spark, folder)
-    recs = read_url_records(spark, folder).where(F.col("URL").isNotNull()).select(
-        "record_id", "label")
-    j = recs.join(f, "record_id")
-    agg = j.groupBy("label").agg(
+    recs = read_url_records(spark, folder).where(F.col("URL").isNotNull())
+    feats = with_url_parts(recs.select("label", "URL"), "URL")
+    is_ip = dict(zip(["num_subdomains", "is_ip_address"], url_feature_columns("URL")))[
+        "is_ip_address"]
+    agg = feats.select("label", is_ip).groupBy("label").agg(
         F.sum((F.col("is_ip_address") == 1).cast("bigint")).alias("ip_urls"),
         F.count("is_ip_address").alias("all_urls"))
     return agg.select("label", F.coalesce("ip_urls", F.lit(0)).alias("ip_urls"), "all_urls",

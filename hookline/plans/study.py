@@ -26,6 +26,7 @@ from hookline.schema import (
     NUMERIC_ATTRIBUTES,
     SUSPECT_ATTRIBUTES,
 )
+from hookline.session import materialize
 from hookline.sources.csv_io import read_back_text, write_csv
 from hookline.sources.tables import (
     read_crawled_pages,
@@ -121,7 +122,8 @@ def _list_design(spark: SparkSession, folder: str) -> DataFrame:
     selected = [r["feature"] for r in SE.select_k_best(SE.anova_f(df, NUMERIC_ATTRIBUTES),
                                                        20).collect()]
     stats = SE.scaling_stats(df, selected)
-    return SE.stack_features(df, selected, stats).select("record_id", "label", "features")
+    return materialize(SE.stack_features(df, selected, stats).select("record_id", "label",
+                                                                     "features"))
 
 
 def stack_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +175,7 @@ def sample_features(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE,
                     seed: int = SEED) -> DataFrame:
     """Stage one rows: sampled records with status and the 42 features."""
     urls = read_url_records(spark, folder)
-    sample = SA.stratified_sample(urls.select("record_id", "URL", "label"), n, seed)
+    sample = materialize(SA.stratified_sample(urls.select("record_id", "URL", "label"), n, seed))
     judged = judge_urls(sample, read_robots_files(spark, folder),
                         read_crawled_pages(spark, folder), read_tls_certs(spark, folder),
                         keys_bounded=True)
@@ -236,7 +238,7 @@ def design_matrix(table: DataFrame) -> tuple[DataFrame, list[str]]:
     feature names in order."""
     features = [*FEATURE_NAMES, *ATTRIBUTE_NAMES]
     carried = [c for c in ("record_id", "URL", "label", "status") if c in table.columns]
-    df = table.select(*carried, *features)
+    df = materialize(table.select(*carried, *features))
     df = PR.fill_categorical(df, TEXT_FEATURES)
     df = PR.label_encode(df, TEXT_FEATURES)
     numeric = [c for c in features]
@@ -266,10 +268,10 @@ def fit_study(spark: SparkSession, folder: str,
     select 20 and scale on train, stack and fit the three models on train."""
     table = training_rows(spark, folder)
     df, feats = design_matrix(table)
-    df = df.persist()
+    df = materialize(df)
     pairs = SE.feature_correlations(spark, df, feats)
     kept = SE.kept_columns(SE.prune_correlated(pairs, feats, 0.8))
-    split = SA.stratified_split(df.select("record_id", "label", *kept), seed=SEED).persist()
+    split = materialize(SA.stratified_split(df.select("record_id", "label", *kept), seed=SEED))
     train = split.where("split = 'train'")
     selected = [r["feature"] for r in SE.select_k_best(SE.anova_f(train, kept), 20).collect()]
     stats = SE.scaling_stats(train, selected)
@@ -309,7 +311,7 @@ LEARNING_FRACTIONS = [0.1, 0.325, 0.55, 0.775, 1.0]
 def ensemble_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold learning curve of the ensemble on the stacked train split."""
     fit = fit_study(spark, folder)
-    train = SA.stratified_folds(fit.train.select("record_id", "label", "_fv")).persist()
+    train = materialize(SA.stratified_folds(fit.train.select("record_id", "label", "_fv")))
     counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n"))
               .collect()}
     m = sum(counts.values()) - counts.get(0, 0)

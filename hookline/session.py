@@ -66,3 +66,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), "out")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+
+    Used where a result feeds several later jobs: their plans start from the written
+    files instead of recomputing the lineage, and a lost executor costs a re-read,
+    not a recomputation."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
