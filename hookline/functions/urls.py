@@ -4,7 +4,7 @@ All of these run inside the JVM (regular expressions and higher-order functions)
 so they stay in whole-stage code generation or in interpreted Catalyst
 expressions and never cross into Python.
 
-The study's notion of a URL follows the lenient parser of its language runtime:
+The library's notion of a URL follows the lenient parser of its language runtime:
 leading spaces and control characters are stripped, tab, CR and LF are removed
 anywhere, an optional scheme is a letter followed by letters, digits, ``+``, ``-``
 or ``.`` and a colon, and the network location is the text after ``//`` up to the
@@ -20,7 +20,7 @@ from hookline.schema import SHORTENERS
 
 # Optional scheme, then '//' and the network location (captured).
 NETLOC_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
-# Same, but the capture stops at the first ':' (the study's domain).
+# Same, but the capture stops at the first ':' (the domain).
 DOMAIN_PATTERN = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#:]*)"
 SCHEME_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 
@@ -60,7 +60,7 @@ def url_netloc(url: Column) -> Column:
 
 
 def url_domain(url: Column) -> Column:
-    """The study's domain: netloc up to its first ':', lower-cased; '' without '//'."""
+    """The domain: netloc up to its first ':', lower-cased; '' without '//'."""
     return F.lower(F.regexp_extract(clean_url(url), DOMAIN_PATTERN, 1))
 
 

@@ -6,7 +6,7 @@ build. The winning group for the crawler's agent is chosen per origin, its rules
 are packed into one ordered array, and every listed URL is decided by the first
 rule whose normalised path prefixes the URL's normalised path.
 
-Parsing rules (those of the standard library parser the study used):
+Parsing rules (those of the Python standard library parser):
 
 * lines split on LF, CR or CR LF; '#' starts a comment; fields are case-insensitive;
 * a group is one or more User-agent lines then rules; it ends at an empty line or at

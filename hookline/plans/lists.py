@@ -22,7 +22,7 @@ def select_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_domain_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The study's domain of every listed URL."""
+    """The domain of every listed URL."""
     return read_url_records(spark, folder).select("record_id",
                                                   url_domain(F.col("URL")).alias("domain"))
 

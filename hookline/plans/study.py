@@ -1,4 +1,4 @@
-"""The study's stages as jobs: sample and featurise, build the training table,
+"""The analysis stages as jobs: sample and featurise, build the training table,
 prepare the design matrix, select and scale features, fit and evaluate the ensemble.
 
 Also the statistics jobs over the labelled list (quotas, splits, folds,

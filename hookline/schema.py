@@ -1,4 +1,4 @@
-"""Fixed names, orders and types of the study's tables.
+"""Fixed names, orders and types of the tables.
 
 Column order is part of the semantics: correlation pruning keeps the earlier of two
 correlated columns, and the written CSV files use these orders.

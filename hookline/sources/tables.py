@@ -1,4 +1,4 @@
-"""Readers for the four raw tables of the study.
+"""Readers for the four raw tables.
 
 Each reader takes a folder (or a full path) and returns a DataFrame with the
 documented column names and types. Reads are lazy: Catalyst prunes the columns a

@@ -11,7 +11,7 @@ from hookline.functions.html import decode_body
 from hookline.operators.pages import latest_page_per_url, raw_page_features
 from hookline.sources.tables import read_crawled_pages
 
-from reference_html import read_page
+from brute_force_html import read_page
 
 PAGE_URL = "https://a.example/"
 
