@@ -8,6 +8,8 @@ the per-host certificate lookup, which runs on feature rows after page text is g
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from hookline.functions.urls import (
     url_feature_columns,
     url_netloc,
     url_scheme,
-    with_url_parts,
 )
 from hookline.schema import FEATURE_NAMES, SCRIPT_FLAGS, TRUSTED_ISSUERS
 from hookline.sources.tables import latest_certs
@@ -91,33 +92,43 @@ def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "h
     whether extraction fails; ``void`` marks pages whose URL, link, form action or
     absolute resource has a malformed network location. Columns of the input are kept.
     """
-    base = with_url_parts(pages, url_col).withColumn("_els", page_elements(F.col(html_col)))
+    ex = _feature_expressions(url_col, html_col, id(pages.sparkSession._jvm))
+    base = (pages.withColumn("_netloc", ex["netloc"]).withColumn("_d", ex["domain"])
+                 .withColumn("_bad", ex["bad"]).withColumn("_els", ex["elements"])
+                 .withColumn("_js", ex["js"]))
+    out = base.select(*pages.columns, "_d", F.col("_js").alias("js"), ex["n_scripts"],
+                      ex["void"], ex["scheme"], *ex["features"])
+    return out.withColumn("has_meta_redirect", F.col("has_meta_refresh"))
+
+
+@lru_cache(maxsize=16)
+def _feature_expressions(url_col: str, html_col: str, jvm_id: int) -> dict:
+    """The page-feature expressions, built once per process: they name their input
+    columns, so the same expression trees serve every frame and query."""
     els = F.col("_els")
     dom = F.col("_d")
     js = F.array_join(F.transform(F.filter(els, lambda e: e["tag"] == "script"),
                                   lambda e: F.coalesce(e["text"], F.lit(""))), " ")
-    base = base.withColumn("_js", js)
 
     def external(u: Column) -> Column:
         return u.startswith("http") & (url_domain(u) != dom)
 
+    # the one URL of an element that the features parse, if any
+    def checked(e: Column) -> Column:
+        return (F.when((e["tag"] == "a") & e["href"].isNotNull(), e["href"])
+                 .when((e["tag"] == "form") & e["action"].isNotNull()
+                       & ~e["action"].startswith("/"), e["action"])
+                 .when(_is_resource_tag(e) & _resource(e).startswith("http"), _resource(e)))
+
     void = F.col("_bad") | F.exists(
-        els,
-        lambda e: F.coalesce(
-            ((e["tag"] == "a") & e["href"].isNotNull() & _bad(e["href"]))
-            | ((e["tag"] == "form") & e["action"].isNotNull() & ~e["action"].startswith("/")
-               & _bad(e["action"]))
-            | (_is_resource_tag(e) & F.coalesce(_resource(e).startswith("http"), F.lit(False))
-               & _bad(_resource(e))), F.lit(False)),
-    )
+        els, lambda e: F.coalesce(_bad(checked(e)), F.lit(False)))
     jsc = F.col("_js")
     flags = []
     for name, needle in SCRIPT_FLAGS:
         test = jsc.rlike(OBFUSCATION_PATTERN) if needle is None else jsc.contains(needle)
         flags.append(test.cast("int").alias(name))
-    url_feats = url_feature_columns(url_col)
     cols = [
-        *url_feats,
+        *url_feature_columns(url_col),
         _count(els, lambda e: e["tag"] == "iframe").alias("num_iframe_tags"),
         _count(els, lambda e: e["tag"] == "embed").alias("num_embed_tags"),
         _count(els, lambda e: e["tag"] == "object").alias("num_object_tags"),
@@ -151,13 +162,19 @@ def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "h
                                              F.lit(1))["text"]), F.lit(0)).cast("bigint").alias(
             "page_title_length"),
     ]
-    keep = [c for c in pages.columns]
-    out = base.select(*keep, "_d", jsc.alias("js"),
-                      F.size(F.filter(els, lambda e: e["tag"] == "script")).cast("bigint").alias(
-                          "n_scripts"),
-                      void.alias("void"),
-                      url_scheme(F.col(url_col)).alias("_scheme"), *cols)
-    return out.withColumn("has_meta_redirect", F.col("has_meta_refresh"))
+    netloc = url_netloc(F.col(url_col))
+    return {
+        "netloc": netloc,
+        "domain": F.lower(F.regexp_extract(F.col("_netloc"), r"^([^:]*)", 1)),
+        "bad": netloc_is_malformed(F.col("_netloc")),
+        "elements": page_elements(F.col(html_col)),
+        "js": js,
+        "n_scripts": F.size(F.filter(els, lambda e: e["tag"] == "script")).cast("bigint").alias(
+            "n_scripts"),
+        "void": void.alias("void"),
+        "scheme": url_scheme(F.col(url_col)).alias("_scheme"),
+        "features": cols,
+    }
 
 
 def attach_cert_issuer(df: DataFrame, certs: DataFrame) -> DataFrame:
