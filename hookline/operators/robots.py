@@ -24,6 +24,8 @@ bounded too, whatever the number of listed URLs per origin.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,14 +84,9 @@ def url_origin(url: Column) -> Column:
     return F.concat(url_scheme(url), F.lit("://"), url_netloc(url))
 
 
-def robots_lines(robots: DataFrame) -> DataFrame:
-    """Latest status-200 file per origin, exploded into classified, numbered lines:
-    ``origin, line_no, kind, value`` with kind in ua, rule, delay, empty or skip."""
-    latest = latest_robots(robots).where(F.col("status") == 200)
-    lines = latest.select(
-        "origin",
-        F.posexplode(F.split(F.coalesce(F.col("body"), F.lit("")), r"\r\n|\r|\n", -1))
-        .alias("line_no", "line"))
+@lru_cache(maxsize=4)
+def _line_expressions(jvm_id: int) -> tuple:
+    """Classification expressions of a robots.txt line, built once per process."""
     content = _strip(F.regexp_replace(F.col("line"), "#.*$", ""))
     field = F.lower(_strip(F.substring_index(content, ":", 1)))
     value = percent_decode(_strip(F.regexp_extract(content, r"^[^:]*:(.*)$", 1)))
@@ -99,8 +96,19 @@ def robots_lines(robots: DataFrame) -> DataFrame:
              .when(field.isin("allow", "disallow"), F.lit("rule"))
              .when(field.isin("crawl-delay", "request-rate"), F.lit("delay"))
              .otherwise(F.lit("skip")))
-    return lines.select("origin", "line_no", kind.alias("kind"), value.alias("value"),
-                        (field == "allow").alias("allow"))
+    return kind.alias("kind"), value.alias("value"), (field == "allow").alias("allow")
+
+
+def robots_lines(robots: DataFrame) -> DataFrame:
+    """Latest status-200 file per origin, exploded into classified, numbered lines:
+    ``origin, line_no, kind, value`` with kind in ua, rule, delay, empty or skip."""
+    latest = latest_robots(robots).where(F.col("status") == 200)
+    lines = latest.select(
+        "origin",
+        F.posexplode(F.split(F.coalesce(F.col("body"), F.lit("")), r"\r\n|\r|\n", -1))
+        .alias("line_no", "line"))
+    kind, value, allow = _line_expressions(id(robots.sparkSession._jvm))
+    return lines.select("origin", "line_no", kind, value, allow)
 
 
 def robots_groups(robots: DataFrame) -> DataFrame:
@@ -171,6 +179,18 @@ def origin_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFram
     return rules
 
 
+@lru_cache(maxsize=8)
+def _decision(url_col: str, jvm_id: int) -> Column:
+    """The allow decision of a URL against its origin's ``rules`` column. The target
+    is passed into the rule scan as a lambda variable so it is computed once per URL,
+    not once per rule."""
+    target = F.array(normalised_target(F.col(url_col)))
+    first = F.transform(target, lambda t: F.try_element_at(
+        F.filter("rules", lambda r: (r["path"] == "*") | t.startswith(r["path"])),
+        F.lit(1))["allow"])[0]
+    return F.coalesce(first, F.lit(True))
+
+
 def robots_allowed(urls: DataFrame, robots: DataFrame, url_col: str = "URL",
                    user_agent: str = USER_AGENT) -> DataFrame:
     """Add ``origin`` and ``allowed`` to every row of ``urls``.
@@ -183,11 +203,5 @@ def robots_allowed(urls: DataFrame, robots: DataFrame, url_col: str = "URL",
     policies = origin_policies(robots, user_agent).withColumnRenamed("origin", "_po")
     u = urls.withColumn("origin", url_origin(F.col(url_col)))
     j = u.join(policies, u["origin"] == policies["_po"], "left")
-    # The target is passed into the rule scan as a lambda variable so it is computed
-    # once per URL, not once per rule.
-    target = F.array(normalised_target(F.col(url_col)))
-    first = F.transform(target, lambda t: F.try_element_at(
-        F.filter("rules", lambda r: (r["path"] == "*") | t.startswith(r["path"])),
-        F.lit(1))["allow"])[0]
-    allowed = F.coalesce(first, F.lit(True))
+    allowed = _decision(url_col, id(urls.sparkSession._jvm))
     return j.withColumn("allowed", allowed).drop("_po", "rules")
