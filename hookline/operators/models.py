@@ -63,11 +63,19 @@ class EnsembleParams:
     l1_ratio: float = 0.5
     inverse_strength: float = 1.0
     max_iter: int = 10000
-    tol: float = 1e-9
+    # convergence tolerance of the logistic member; tighter than the usual 1e-4 of
+    # saga-style solvers, looser than the 1e-9 used when the coefficients themselves
+    # are the result (see LOGISTIC_OPTIMUM)
+    tol: float = 1e-6
     seed: int = 42
     weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
 
+# Parameters for a logistic fit whose coefficients are reported: iterate to a tight
+# tolerance so they stand for the optimum of the objective.
+LOGISTIC_OPTIMUM = EnsembleParams(tol=1e-9)
+
+
 def fit_forest(train: DataFrame, p: EnsembleParams = EnsembleParams(), label: str = "label",
                features: str = "_fv"):
     """Class-balanced random forest (square-root feature subsets per split)."""

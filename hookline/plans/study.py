@@ -141,21 +141,21 @@ def _list_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced forest fitted on folds 1-4 of the list, scoring fold 0."""
     train, test = _list_folds(spark, folder)
-    m = MO.fit_forest(train)
+    m = MO.fit_forest(MO.right_sized(train.select("label", "_fv")))
     return m.transform(test).select("record_id", "label", MO.class1("_prob_rf").alias("p1"))
 
 
 def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted trees fitted on folds 1-4 of the list, scoring fold 0."""
     train, test = _list_folds(spark, folder)
-    m = MO.fit_boosted(train)
+    m = MO.fit_boosted(MO.right_sized(train.select("label", "_fv")))
     return m.transform(test).select("record_id", "label", MO.class1("_prob_gb").alias("p1"))
 
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the balanced elastic-net logistic fit on folds 1-4 (0 = intercept)."""
     train, _ = _list_folds(spark, folder)
-    m = MO.fit_logistic(train)
+    m = MO.fit_logistic(MO.right_sized(train.select("label", "_fv")), MO.LOGISTIC_OPTIMUM)
     rows = [(0, float(m.intercept))] + [(i + 1, float(c)) for i, c in
                                         enumerate(m.coefficients.toArray())]
     return spark.createDataFrame(rows, "position int, coefficient double")
