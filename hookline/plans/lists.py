@@ -37,8 +37,7 @@ def ip_host_census(spark: SparkSession, folder: str) -> DataFrame:
     """Per class: listed URLs whose host is an IP address in any accepted spelling."""
     recs = read_url_records(spark, folder).where(F.col("URL").isNotNull())
     feats = with_url_parts(recs.select("label", "URL"), "URL")
-    is_ip = dict(zip(["num_subdomains", "is_ip_address"], url_feature_columns("URL")))[
-        "is_ip_address"]
+    is_ip = url_feature_columns("URL")[1]  # the is_ip_address column
     agg = feats.select("label", is_ip).groupBy("label").agg(
         F.sum((F.col("is_ip_address") == 1).cast("bigint")).alias("ip_urls"),
         F.count("is_ip_address").alias("all_urls"))
