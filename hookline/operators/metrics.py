@@ -64,28 +64,33 @@ def classification_report(scored: DataFrame, label: str = "label",
     return c.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def score_steps(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """One row per distinct score in descending order: ``idx`` (1-based), ``score``,
-    ``pos``/``neg`` at that score and cumulative ``tp``/``fp`` (rows scoring at least it)."""
-    per = scored.groupBy(F.col(score).alias("score")).agg(
+def score_steps(scored: DataFrame, label: str = "label", score: str = "score",
+                by: list[str] | None = None) -> DataFrame:
+    """One row per distinct score (per group of ``by``) in descending order: ``idx``
+    (1-based), ``score``, ``pos``/``neg`` at that score and cumulative ``tp``/``fp``
+    (rows scoring at least it)."""
+    by = by or []
+    per = scored.groupBy(*by, F.col(score).alias("score")).agg(
         F.sum((F.col(label) == 1).cast("bigint")).alias("pos"),
         F.sum((F.col(label) == 0).cast("bigint")).alias("neg"))
-    r = ranked(per, [F.col("score").desc()], sums=["pos", "neg"], rank_col="idx")
+    r = ranked(per, [F.col("score").desc()], by=by, sums=["pos", "neg"], rank_col="idx")
     return r.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
 
 
-def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
-    """Exact ROC AUC with ties counting one half: ``auc, n_pos, n_neg``."""
-    steps = score_steps(scored, label, score)
-    # negatives scoring strictly lower than s = all negatives - fp(s)
-    agg = steps.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                    F.sum(F.col("pos").cast("double")
-                          * (F.col("neg").cast("double") * 0.5
-                             + (F.lit(0.0) - F.col("fp").cast("double")))).alias("_a"))
-    P, N = F.coalesce(F.col("P"), F.lit(0)), F.coalesce(F.col("N"), F.lit(0))
+def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
+            by: list[str] | None = None) -> DataFrame:
+    """Exact ROC AUC with ties counting one half: ``auc, n_pos, n_neg`` (one row per
+    group of ``by``)."""
+    by = by or []
+    steps = score_steps(scored, label, score, by)
     # sum_s pos(s) * (N - fp(s) + neg(s)/2) = N*P - sum pos*fp + sum pos*neg/2
+    agg = steps.groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+        F.sum(F.col("pos").cast("double")
+              * (F.col("neg").cast("double") * 0.5 - F.col("fp").cast("double"))).alias("_a"))
+    P, N = F.coalesce(F.col("P"), F.lit(0)), F.coalesce(F.col("N"), F.lit(0))
     auc = (N.cast("double") * P.cast("double") + F.col("_a")) / (P.cast("double") * N.cast("double"))
-    return agg.select(F.when((P > 0) & (N > 0), auc).alias("auc"),
+    return agg.select(*by, F.when((P > 0) & (N > 0), auc).alias("auc"),
                       P.cast("bigint").alias("n_pos"), N.cast("bigint").alias("n_neg"))
 
 

@@ -323,12 +323,18 @@ def ensemble_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
         for size in sizes:
             jobs.append((size, others.where(F.col("_pos") <= size), held))
     models = MO.fit_many(MO.SoftVotingEnsemble(), [part for _, part, _ in jobs])
-    rows = []
-    for (size, part, held), model in zip(jobs, models):
-        tr = ME.roc_auc(model.transform(part).select("label", "score")).first()["auc"]
-        va = ME.roc_auc(model.transform(held).select("label", "score")).first()["auc"]
-        rows.append((size, tr, va))
-    res = spark.createDataFrame(rows, "train_size bigint, train_auc double, val_auc double")
+    scored = None
+    for i, ((size, part, held), model) in enumerate(zip(jobs, models)):
+        for kind, rows in (("train", part), ("val", held)):
+            s = model.transform(rows).select(
+                F.lit(i).alias("run"), F.lit(size).cast("bigint").alias("train_size"),
+                F.lit(kind).alias("kind"), "label", "score")
+            scored = s if scored is None else scored.unionByName(s)
+    # all fifty AUCs in one grouped job
+    aucs = ME.roc_auc(scored, by=["run", "train_size", "kind"])
+    res = aucs.groupBy("run", "train_size").agg(
+        F.max(F.when(F.col("kind") == "train", F.col("auc"))).alias("train_auc"),
+        F.max(F.when(F.col("kind") == "val", F.col("auc"))).alias("val_auc"))
     return res.groupBy("train_size").agg(F.avg("train_auc").alias("train_auc"),
                                          F.avg("val_auc").alias("val_auc"))
 

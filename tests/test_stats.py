@@ -126,3 +126,12 @@ def test_balanced_weights_sum(spark):
     df = spark.createDataFrame([(i, int(i < 3)) for i in range(10)], "record_id long, label int")
     w = balanced_weights(df).groupBy("label").agg(F.sum("weight").alias("s")).collect()
     assert all(abs(r["s"] - 5.0) < 1e-9 for r in w)
+
+
+def test_grouped_auc_equals_per_group(spark):
+    rows = [(g, i % 2, ((i * 37 + g * 11) % 17) / 17.0) for g in range(3) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, label int, score double")
+    grouped = {r["g"]: r["auc"] for r in ME.roc_auc(df, by=["g"]).collect()}
+    for g in range(3):
+        single = ME.roc_auc(df.where(F.col("g") == g)).first()["auc"]
+        assert abs(grouped[g] - single) < 1e-12
