@@ -29,7 +29,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hookline.functions.urls import NETLOC_PATTERN, clean_url, url_netloc, url_scheme
+from hookline.functions.urls import clean_url, url_netloc, url_scheme
 from hookline.schema import USER_AGENT
 from hookline.sources.tables import latest_robots
 

@@ -3,7 +3,6 @@ importances and an AUC floor."""
 
 import random
 
-from pyspark.sql import functions as F
 
 from hookline.operators import metrics as ME
 from hookline.operators import models as MO
