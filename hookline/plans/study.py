@@ -7,6 +7,7 @@ correlations, F scores, scaling, stacked inputs and single-model fits).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -322,14 +323,26 @@ def ensemble_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
         held = train.where(F.col("fold") == fold)
         for size in sizes:
             jobs.append((size, others.where(F.col("_pos") <= size), held))
-    models = MO.fit_many(MO.SoftVotingEnsemble(), [part for _, part, _ in jobs])
-    scored = None
-    for i, ((size, part, held), model) in enumerate(zip(jobs, models)):
+    ensemble = MO.SoftVotingEnsemble()
+
+    def scored_run(i: int) -> DataFrame:
+        # fit, score the run's training rows and held fold, and keep only the small
+        # (label, score) result so the fitted models can be released
+        size, part, held = jobs[i]
+        model = ensemble.fit(part)
+        out = None
         for kind, rows in (("train", part), ("val", held)):
             s = model.transform(rows).select(
                 F.lit(i).alias("run"), F.lit(size).cast("bigint").alias("train_size"),
                 F.lit(kind).alias("kind"), "label", "score")
-            scored = s if scored is None else scored.unionByName(s)
+            out = s if out is None else out.unionByName(s)
+        return materialize(out)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        runs = list(pool.map(scored_run, range(len(jobs))))
+    scored = runs[0]
+    for r in runs[1:]:
+        scored = scored.unionByName(r)
     # all fifty AUCs in one grouped job
     aucs = ME.roc_auc(scored, by=["run", "train_size", "kind"])
     res = aucs.groupBy("run", "train_size").agg(
