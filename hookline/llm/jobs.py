@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hookline.llm import bpe, decontaminate, near_duplicates
+from hookline.llm import bpe, decontaminate, line_dedup, near_duplicates, quality_rules
 from hookline.sources.tables import table_path
 
 
@@ -36,3 +37,14 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_contamination(
         documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark"))).select(
         "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines repeated in three documents stay in one only."""
+    return line_dedup.drop_repeated_lines(documents(spark, folder)).select(
+        "doc_id", "line_dedup.n_lines", "line_dedup.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and the verdict of the quality rules for every document; hosts are its sources."""
+    return quality_rules.apply_quality_rules(documents(spark, folder)).drop("left_share")
