@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hookline.llm import bpe, decontaminate, line_dedup, near_duplicates, quality_rules
+from hookline.llm import bpe, decontaminate, line_dedup, near_duplicates, passages, quality_rules
 from hookline.sources.tables import table_path
 
 
@@ -48,3 +48,9 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document; hosts are its sources."""
     return quality_rules.apply_quality_rules(documents(spark, folder)).drop("left_share")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words found more than once."""
+    return passages.remove_repeated_passages(documents(spark, folder), width=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
