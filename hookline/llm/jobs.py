@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hookline.llm import bpe, decontaminate, line_dedup, near_duplicates, passages, quality_rules
+from hookline.llm import (
+    bpe,
+    decontaminate,
+    language,
+    line_dedup,
+    near_duplicates,
+    passages,
+    quality_model,
+    quality_rules,
+    toxicity,
+)
+from hookline.llm.samples import fold
 from hookline.sources.tables import table_path
 
 
@@ -54,3 +65,29 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 35 words found more than once."""
     return passages.remove_repeated_passages(documents(spark, folder), width=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the lang of three quarters of them."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two thirds of them."""
+    docs, labels = documents(spark, folder), spark.read.parquet(table_path(folder, "labels"))
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    model = quality_model.fit_quality_model(docs, labels.where(~held_out))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    docs, labels = documents(spark, folder), spark.read.parquet(table_path(folder, "labels"))
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    index = toxicity.build_example_index(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, index).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -59,3 +59,37 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
             part = part[:n] * np.uint64(pow(_BASE, size, 1 << 64)) + part[size:size + n]
             size *= 2
     return mixed(joined[:count])
+
+
+class WordTable(dict):
+    """A row of numbers for each word met, computed for many new words at once.
+
+    ``describe`` turns a list of words into an array of rows. The table starts afresh before
+    a batch that finds it with over ``limit`` words.
+    """
+
+    def __init__(self, describe, limit: int = 300_000):
+        self.describe, self.limit = describe, limit
+        self.new: list = []
+        self.rows = describe([])
+
+    def __missing__(self, word) -> int:
+        self.new.append(word)
+        code = self[word] = len(self)
+        return code
+
+    def codes(self, words: list) -> np.ndarray:
+        """The number of each word's row in ``rows``."""
+        if len(self) > self.limit:
+            self.clear()
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            made = self.describe(self.new)
+            first = len(self) - len(made)
+            if len(self) > len(self.rows):
+                grown = np.zeros((2 * len(self), made.shape[1]), made.dtype)
+                grown[:first] = self.rows[:first]
+                self.rows = grown
+            self.rows[first:len(self)] = made
+            self.new = []
+        return found
