@@ -216,3 +216,19 @@ def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select("doc_id", digest("text").alias("r")).select("doc_id", "r.*")
+
+
+def encode_checked(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Encode every whole text and decode it again: doc_id, n_tokens, ``tokens`` (packed ids)
+    and ``exact`` (whether decoding gives the text back), one row per input row."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    @F.pandas_udf("n_tokens long, tokens binary, exact boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(shared.value)
+        for texts in batches:
+            packed = [own.encode(t or "") for t in texts]
+            yield pd.DataFrame({"n_tokens": [len(p) // 4 for p in packed], "tokens": packed,
+                                "exact": [own.decode(p) == (t or "") for p, t in zip(packed, texts)]})
+
+    return docs.select("doc_id", encoded("text").alias("r")).select("doc_id", "r.*")

@@ -78,14 +78,14 @@ def spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10,
+def with_contamination(docs: DataFrame, items: DataFrame, name: str, width: int = 10,
                        largest_set: int = 64 << 20) -> DataFrame:
-    """Scan the whole text of every document for windows of the test items.
+    """Scan every whole text for windows of the test items; add the result as struct ``name``.
 
-    ``items`` has item_id and text. Returns doc_id, n_words, n_hit (words inside a match),
+    ``items`` has item_id and text. The struct has n_words, n_hit (words inside a match),
     n_items, items_sha256 (of the matching ids, sorted as strings and comma-joined),
     contaminated, item_ids and ``spans`` (start and end of each matching passage in the
-    original text), one row per input row. A null text has no words; a null item_id is
+    original text). A null text has no words; a null item_id is
     named by an empty string; repeated items count once.
 
     The item set is stated beforehand and does not grow with the corpus; its characters are
@@ -115,4 +115,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10,
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "n_items", "items_sha256",
                                               "contaminated", "item_ids", "spans"])
 
-    return docs.select("doc_id", scanned("text").alias("r")).select("doc_id", "r.*")
+    return docs.withColumn(name, scanned("text"))
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """doc_id and the fields of ``with_contamination``, one row per input row."""
+    return with_contamination(docs.select("doc_id", "text"), items, "found", width).select("doc_id", "found.*")

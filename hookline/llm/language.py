@@ -163,15 +163,15 @@ def training_passages(docs: DataFrame, per_language: int, n_words: int) -> list[
     return [(r[0], r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1], r[2]))]
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 500,
-                       n_words: int = 40) -> DataFrame:
-    """Predict the language of every whole text.
+def with_languages(docs: DataFrame, labelled: DataFrame, name: str, per_language: int = 500,
+                   n_words: int = 40) -> DataFrame:
+    """Predict the language of every whole text and add it as a struct column ``name``.
 
     ``labelled`` has doc_id, text and lang; the model learns from one passage of ``n_words``
-    words of about ``per_language`` documents per language, and from nothing else. Returns
-    doc_id, ``lang_pred`` (the language with the largest share of words; ``und`` for a text
+    words of about ``per_language`` documents per language, and from nothing else. The struct
+    has ``lang_pred`` (the language with the largest share of words; ``und`` for a text
     that is null or has no letter, or if nothing was learned), ``score`` (that share) and
-    ``shares`` (of each language), one row per input row.
+    ``shares`` (of each language). Nothing shuffles.
     """
     model = fit_language_model(training_passages(labelled, per_language, n_words))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -213,4 +213,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
                         rows.append(("und", 0.0, {}))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "shares"])
 
-    return docs.select("doc_id", identified("text").alias("r")).select("doc_id", "r.*")
+    return docs.withColumn(name, identified("text"))
+
+
+def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """doc_id and the fields of ``with_languages``, one row per input row."""
+    return with_languages(docs.select("doc_id", "text"), labelled, "found").select("doc_id", "found.*")
