@@ -74,32 +74,36 @@ def _lists(nodes: DataFrame, percent: int) -> DataFrame:
 
     Similar nodes share ``SHARED`` retained values, so they also share one when each node
     leaves out ``SHARED - 1`` of its values. It leaves out those found in the most
-    documents, which keeps common shingles from forming long lists. A set of fewer shingles
-    is kept whole, and the same holds with its own least overlap.
+    documents, which keeps common shingles from forming long lists. A node that shares fewer
+    values with all others together is similar to none. A set of fewer shingles is kept whole,
+    and the same holds with its own least overlap.
     """
     entries = nodes.select("node", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     counts = entries.groupBy("value").count().where("count > 1")
-    least = F.when(F.col("held") < SKETCH, F.least(F.ceil(F.col("held") * percent / 100), F.lit(SHARED)))
+    least = F.when(F.col("held") < SKETCH, F.least(F.ceil(F.col("held") * percent / 100), F.lit(SHARED))
+                   ).otherwise(SHARED)
     rare_first = (entries.join(counts, "value").groupBy("node", "held")
                   .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("common"))
-                  .withColumn("room", F.col("held") - F.coalesce(least, F.lit(SHARED)) + 1
-                              - (F.col("held") - F.size("common"))))
+                  .where(F.size("common") >= least)
+                  .withColumn("room", F.size("common") - least + 1))
     return (rare_first.where("room > 0")
             .select("node", F.explode(F.slice("common", F.lit(1), F.col("room").cast("int"))).alias("c"))
             .select("c.value", "node"))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough; sketches rule most others out first."""
     side = lambda df, k, *more: df.select(F.col("node").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in more])
     # Both sketches hold every member of the union's sketch that both sets have.
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    likely = (pairs.join(side(nodes, "a", "sketch", "n_shingles"), "a")
-              .join(side(nodes, "b", "sketch", "n_shingles"), "b")
-              .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-              .where(common >= F.least(F.lit(SHARED), F.floor(F.size(union) * percent / 100)))
-              .select("a", "b"))
+    likely = materialize(
+        pairs.join(side(nodes, "a", "sketch", "n_shingles"), "a").join(side(nodes, "b", "sketch", "n_shingles"), "b")
+        .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+        .where(common >= F.least(F.lit(SHARED), F.floor(F.size(union) * percent / 100)))
+        .select("a", "b"))
+    sets = _full_sets(docs, nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(),
+                                       "node", "left_semi"), width)
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
             .select("a", "b", both.alias("both"), (F.size("shingles_a") + F.size("shingles_b")).alias("sum"))
@@ -125,9 +129,6 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("sketch").alias("sketch")))
     lists = materialize(_lists(nodes, percent))
-    listed = nodes.join(lists.select("node").distinct(), "node", "left_semi")
-    sets = materialize(_full_sets(docs, listed.select("node", "doc_id"), width))
-
     edges, components = None, None
     for attempt in ("one hub", "a hub per list", "all that is left"):
         open_lists = lists.withColumn("part", F.col("node")) if components is None else (
@@ -148,7 +149,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
             pairs = open_lists.join(hubs, "value").where("part <> hub_part").select(
                 F.col("node").alias("a"), F.col("hub").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _similar(pairs, nodes, sets, percent)
+        found = _similar(docs, pairs, nodes, width, percent)
         edges = materialize(found if edges is None else edges.unionByName(found))
         components = connected_components(edges)
 
