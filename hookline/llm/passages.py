@@ -77,9 +77,9 @@ def repeat_sketch(docs: DataFrame, width: int) -> Broadcast:
         for r in range(ROWS)])).alias("cell")
     repeated = (docs.select(value).select(cells).groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
                 .groupBy(F.expr("cell div 64").cast("int").alias("slot"))
-                .agg(F.bit_or(F.expr("shiftleft(1L, cell % 64)")).alias("bits"))).toPandas()
+                .agg(F.bit_or(F.expr("shiftleft(1L, cell % 64)")).alias("bits"))).toArrow()
     bitmap = np.zeros(ROWS << (CELL_BITS - 6), np.uint64)
-    bitmap[repeated["slot"].to_numpy(np.int64)] = repeated["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[repeated["slot"].to_numpy()] = repeated["bits"].to_numpy().view(np.uint64)
     return docs.sparkSession.sparkContext.broadcast(bitmap.reshape(ROWS, -1))
 
 
