@@ -16,16 +16,20 @@ title holding plain text, and null otherwise.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The inside of a start tag: a '>' within a quoted attribute value does not end it.
+_TAG_INSIDE = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+"
 # Tokens of a page, in document order.
 TOKEN_PATTERN = (
     r"(?is)<!--.*?(?:-->|\z)"
-    r"|<script(?:\s[^>]*+)?>.*?(?:</script\s*+>|\z)"
-    r"|<style(?:\s[^>]*+)?>.*?(?:</style\s*+>|\z)"
-    r"|<title(?:\s[^>]*+)?>(?:[^<]|<(?![a-z/!?]))*+</title\s*+>"
-    r"|<[a-z](?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+>?"
+    rf"|<script(?:\s{_TAG_INSIDE})?>.*?(?:</script\s*+>|\z)"
+    rf"|<style(?:\s{_TAG_INSIDE})?>.*?(?:</style\s*+>|\z)"
+    rf"|<title(?:\s{_TAG_INSIDE})?>(?:[^<]|<(?![a-z/!?]))*+</title\s*+>"
+    rf"|<[a-z]{_TAG_INSIDE}>?"
 )
 # One attribute inside a start tag: name, optional '=' and quoted or bare value.
 ATTRIBUTE_PATTERN = (
@@ -40,18 +44,10 @@ EMAIL_PATTERN = r"(?<![\p{L}\p{N}_.\-])[\p{L}\p{N}_.\-]++@[\p{L}\p{N}_.\-]++"
 # An ASCII letter followed by three or more decimal digits.
 OBFUSCATION_PATTERN = r"[a-zA-Z]\p{Nd}{3}"
 
-# Named character references decoded in attribute values and titles:
-# name, character, and whether it is also recognised without the closing ';'.
-NAMED_REFERENCES = [
-    ("amp", "&", True),
-    ("lt", "<", True),
-    ("gt", ">", True),
-    ("quot", '"', True),
-    ("apos", "'", False),
-    ("nbsp", " ", True),
-    ("copy", "©", True),
-    ("reg", "®", True),
-]
+# The named character references of HTML 5: those ending in ';', and the older ones that
+# are also recognised without it, longest first.
+_NAMED = {n[:-1]: c for n, c in html5.items() if n.endswith(";")}
+_BARE = sorted((n for n in html5 if not n.endswith(";")), key=lambda n: (-len(n), n))
 
 # Tags whose attributes the element features read; other elements carry only
 # their tag, which keeps parsing cheap on text-heavy pages.
@@ -100,7 +96,9 @@ def _once(num: Column) -> Column:
 
 def _unescape_piece(p: Column) -> Column:
     dec = F.regexp_extract(p, r"^&#([0-9]+);?", 1)
-    dec_num = F.when(F.length(dec) > 8, F.lit(99999999)).otherwise(dec.try_cast("bigint"))
+    digits = F.regexp_replace(dec, "^0+", "")
+    dec_num = F.when(F.length(digits) > 8, F.lit(99999999)).otherwise(
+        F.coalesce(digits.try_cast("bigint"), F.lit(0)))
     hx = F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);?", 1)
     hx_num = F.when(F.length(F.regexp_replace(hx, "^0+", "")) > 7, F.lit(99999999)).otherwise(
         F.conv(hx, 16, 10).cast("bigint"))
@@ -108,14 +106,21 @@ def _unescape_piece(p: Column) -> Column:
                   F.concat(_once(dec_num), F.regexp_replace(p, r"^&#[0-9]+;?", "")))
             .when(p.rlike(r"^&#[xX][0-9a-fA-F]+"),
                   F.concat(_once(hx_num), F.regexp_replace(p, r"^&#[xX][0-9a-fA-F]+;?", ""))))
-    for name, ch, bare in NAMED_REFERENCES:
-        pat = f"^&{name};" if not bare else f"^&{name};?"
-        out = out.when(p.rlike(pat), F.concat(F.lit(ch), F.regexp_replace(p, pat, "")))
-    return out.otherwise(p)
+    full = F.try_element_at(_characters(), F.regexp_extract(p, r"^&([A-Za-z][A-Za-z0-9]*+);", 1))
+    bare = f"^&({'|'.join(_BARE)})"
+    return (out.when(full.isNotNull(), F.concat(full, F.regexp_replace(p, r"^&[A-Za-z0-9]++;", "")))
+               .when(p.rlike(bare), F.concat(F.try_element_at(_characters(), F.regexp_extract(p, bare, 1)),
+                                             F.regexp_replace(p, bare, "")))
+               .otherwise(p))
+
+
+def _characters() -> Column:
+    """Map literal from reference name to characters."""
+    return F.str_to_map(F.lit("\x01".join(f"{n}\x02{c}" for n, c in _NAMED.items())), F.lit("\x01"), F.lit("\x02"))
 
 
 def unescape(c: Column) -> Column:
-    """Decode numeric and common named character references in a string."""
+    """Decode numeric and named character references in a string."""
     pieces = F.split(c, r"(?=&)", -1)
     decoded = F.array_join(F.transform(pieces, _unescape_piece), "")
     return F.when(c.contains("&"), decoded).otherwise(c)
@@ -137,7 +142,7 @@ def _token_parts(t: Column) -> Column:
     """First pass over a token: tag name, open-tag length and container flag."""
     name_tok = F.regexp_extract(t, TAG_NAME_PATTERN, 0)
     is_container = t.rlike(r"^(?i)<(script|style|title)[\s>]")
-    open_len = F.when(is_container, F.length(F.substring_index(t, ">", 1))).otherwise(F.length(t))
+    open_len = F.when(is_container, F.length(F.regexp_extract(t, f"^<[A-Za-z]{_TAG_INSIDE}", 0))).otherwise(F.length(t))
     return F.struct(t.alias("t"),
                     F.lower(F.regexp_extract(t, TAG_NAME_PATTERN, 1)).alias("tag"),
                     F.length(name_tok).alias("name_len"),

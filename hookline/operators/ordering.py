@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hookline.session import materialize
+
 
 def seeded_key(seed: int, purpose: str, key: Column) -> Column:
     """Seeded random order key of a row: md5 of ``seed:purpose:key`` (hex text).
@@ -34,8 +36,10 @@ def ranked(df: DataFrame, order: list[Column], by: list[str] | None = None,
     sums = sums or []
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    r = df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(
-        "_pid", F.spark_partition_id())
+    # Written once: counts and rows must see the same ranges, whose bounds are sampled anew
+    # each time the exchange runs.
+    r = materialize(df.repartitionByRange(n, *[F.col(b) for b in by], *order).withColumn(
+        "_pid", F.spark_partition_id()))
     stats = r.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_n"),
                                        *[F.sum(s).alias(f"_s_{s}") for s in sums])
     before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

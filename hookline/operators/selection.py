@@ -63,6 +63,8 @@ def anova_f(df: DataFrame, columns: list[str], label: str = "label") -> DataFram
         F.count(F.lit(1)).alias("_n"),
         *[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)],
         *[F.var_pop(F.col(c).cast("double")).alias(f"v_{i}") for i, c in enumerate(columns)],
+        *[F.min(F.col(c).cast("double")).alias(f"lo_{i}") for i, c in enumerate(columns)],
+        *[F.max(F.col(c).cast("double")).alias(f"hi_{i}") for i, c in enumerate(columns)],
     ).collect()
     k = len(per)
     n = sum(r["_n"] for r in per)
@@ -75,6 +77,11 @@ def anova_f(df: DataFrame, columns: list[str], label: str = "label") -> DataFram
                 grand = sum(g * m for g, m, _ in groups) / n
                 ssb = sum(g * (m - grand) ** 2 for g, m, _ in groups)
                 ssw = sum(g * v for g, _, v in groups)
+                # Equal values can leave rounding errors in both sums.
+                if all(r[f"lo_{i}"] == r[f"hi_{i}"] for r in per):
+                    ssw = 0
+                    if len({r[f"lo_{i}"] for r in per}) == 1:
+                        ssb = 0
                 if ssw == 0 and ssb == 0:
                     score = None
                 elif ssw == 0:

@@ -1,11 +1,9 @@
 """Incremental feature tables: an append-only stream and a per-URL upsert table.
 
-``stream_page_features`` reads stored fetches as a Structured Streaming source in
-landing order and appends one feature row per successful fetch to a file sink. The
-sink and its checkpoint give exactly-once output across stop and restart. Copies of
-a fetch are identical rows, including the landing time, so de-duplication keyed by
-``(fetch_id, ingested_at)`` under a watermark on the landing time keeps bounded
-state: a copy either meets the kept key or is older than the watermark and dropped.
+``stream_page_features`` reads stored fetches as a Structured Streaming source and
+appends one feature row per successful fetch. A batch adds only the fetches that the
+table does not hold yet, so a late file, a copy in another file or a batch run again
+after a stop neither loses nor doubles a fetch.
 
 ``upsert_page_features`` merges batches of fetches into a per-URL table where the
 latest successful fetch wins. Each merge writes a new version of the table (a
@@ -35,21 +33,30 @@ def fetch_feature_rows(fetches: DataFrame, certs: DataFrame) -> DataFrame:
 
 
 def start_feature_stream(spark: SparkSession, source: str, certs: DataFrame, sink: str,
-                         checkpoint: str, watermark: str = "1 hour"):
+                         checkpoint: str):
     """Start the append stream from the parquet files matching ``source`` (a folder or
     a glob) into ``sink``; runs until the available input is processed and returns the
     query handle."""
     reader = spark.readStream.schema(CRAWLED_PAGES_SCHEMA).option("maxFilesPerTrigger", 1)
     if not source.endswith("/") and "*" in source.rsplit("/", 1)[-1]:
         reader = reader.option("basePath", source.rsplit("/", 1)[0])
-    stream = reader.parquet(source)
-    deduped = (stream.withWatermark("ingested_at", watermark)
-                     .dropDuplicates(["fetch_id", "ingested_at"]))
-    rows = fetch_feature_rows(deduped, certs)
-    return (rows.writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
-                .start(sink))
+    none = fetch_feature_rows(read_nothing(spark), certs)
+    none.write.mode("append").parquet(sink)  # so that the first batch finds a table
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        held = batch.sparkSession.read.schema(none.schema).parquet(sink).select("fetch_id")
+        fresh = batch.dropDuplicates(["fetch_id"]).join(held, "fetch_id", "left_anti")
+        fetch_feature_rows(fresh, certs).write.mode("append").parquet(sink)
+
+    return (reader.parquet(source).writeStream.foreachBatch(append_new)
+                  .option("checkpointLocation", checkpoint)
+                  .trigger(availableNow=True)
+                  .start())
+
+
+def read_nothing(spark: SparkSession) -> DataFrame:
+    """Stored fetches without a row."""
+    return spark.createDataFrame([], CRAWLED_PAGES_SCHEMA)
 
 
 def stream_page_features(spark: SparkSession, folder: str) -> DataFrame:

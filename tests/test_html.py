@@ -108,3 +108,14 @@ def test_decode_matches_python(spark, bodies):
     for i, b in enumerate(bodies):
         text = b.decode("utf-8", errors="ignore").replace("\r\n", "\n").replace("\r", "\n")
         assert got[i] == text
+
+
+def test_named_and_padded_references_and_quoted_ends(spark):
+    import html
+
+    from hookline.functions.html import unescape
+
+    texts = ["a &mdash; b &eacute;", "&#00000000065;", "&notit; &not", "&amp;amp &copy2", "&bogus; &lt", "&#0;"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r[0] for r in rows.orderBy("i").select(unescape(F.col("t"))).collect()]
+    assert got == [html.unescape(t) for t in texts]

@@ -40,3 +40,17 @@ def test_upsert_equals_judged_pages(spark, small):
         target = tempfile.mkdtemp(prefix="upsert-test-")
         final = upsert_batches(spark, pages, certs, key, target)
         assert _rows(spark.read.parquet(final), "url") == _rows(expect, "url")
+
+
+def test_stream_keeps_late_files_and_repeated_fetches(spark, small):
+    certs = read_tls_certs(spark, small)
+    pages = read_crawled_pages(spark, small)
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    source, sink, ckpt = (os.path.join(base, x) for x in ("source", "sink", "ckpt"))
+    newest = pages.where("fetch_id % 3 = 0")
+    newest.coalesce(1).write.parquet(source)
+    start_feature_stream(spark, source, certs, sink, ckpt).awaitTermination()
+    pages.orderBy(F.desc("ingested_at")).repartition(4).write.mode("append").parquet(source)
+    start_feature_stream(spark, source, certs, sink, ckpt).awaitTermination()
+    expect = fetch_feature_rows(pages.dropDuplicates(["fetch_id"]), certs)
+    assert _rows(spark.read.parquet(sink), "fetch_id") == _rows(expect, "fetch_id")
