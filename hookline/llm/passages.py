@@ -21,9 +21,11 @@ from hookline.session import materialize
 #: Words of the short runs that represent windows in the sketch.
 RUN = 12
 #: Rows of the sketch and the base-2 logarithm of its cells per row. The sketch sent to the
-#: executors has one bit per cell (16 MB), whatever the size of the corpus; with more data
+#: executors has one bit per cell (8 MB), whatever the size of the corpus; with more data
 #: more windows are estimated to repeat and go on to the exact step.
-ROWS, CELL_BITS = 2, 26
+ROWS, CELL_BITS = 2, 25
+#: Texts whose windows are held in memory at once.
+SLICE = 500
 
 
 def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
@@ -101,7 +103,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     @F.pandas_udf("windows array<long>, starts array<int>")
     def likely(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in (b.iloc[i:i + SLICE] for b in batches for i in range(0, len(b), SLICE)):
             windows, starts = [], []
             for text in texts:
                 hashes = _hashes(text)
