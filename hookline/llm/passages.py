@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +54,20 @@ def representatives(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return smallest, runs[chosen]
 
 
-def _hashes(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").encode().split())
+def _hashes(text: bytes | None) -> np.ndarray:
+    return word_hashes((text or b"").split())
+
+
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
+    """The texts (UTF-8) of Arrow batches, ``SLICE`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE).to_pylist()
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    """An Arrow array with one list for each NumPy array."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
 
 
 def _cells(values: np.ndarray, row: int) -> np.ndarray:
@@ -69,11 +81,12 @@ def repeat_sketch(docs: DataFrame, width: int) -> Broadcast:
     ``ROWS`` bitmaps, broadcast to the executors.
     """
 
-    @F.pandas_udf("array<long>")
-    def chosen(texts: pd.Series) -> pd.Series:
-        return pd.Series([representatives(_hashes(t), width)[1].view(np.int64) for t in texts])
+    @F.arrow_udf("array<long>")
+    def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            yield _lists([representatives(_hashes(t), width)[1].view(np.int64) for t in texts])
 
-    value = F.explode(chosen("text")).alias("value")
+    value = F.explode(chosen(F.col("text").cast("binary"))).alias("value")
     cells = F.explode(F.array(*[
         F.expr(f"cast(shiftrightunsigned(value, {r * CELL_BITS}) & {(1 << CELL_BITS) - 1} as int) + {r << CELL_BITS}")
         for r in range(ROWS)])).alias("cell")
@@ -101,18 +114,18 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """
     sketch = repeat_sketch(docs, width)
 
-    @F.pandas_udf("windows array<long>, starts array<int>")
-    def likely(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in (b.iloc[i:i + SLICE] for b in batches for i in range(0, len(b), SLICE)):
+    @F.arrow_udf("windows array<long>, starts array<int>")
+    def likely(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
             windows, starts = [], []
             for text in texts:
                 hashes = _hashes(text)
                 at = np.flatnonzero(may_repeat(representatives(hashes, width)[0], sketch.value))
                 starts.append(at.astype(np.int32))
                 windows.append(window_hashes(hashes, width)[at].view(np.int64) if len(at) else at)
-            yield pd.DataFrame({"windows": windows, "starts": starts})
+            yield pa.StructArray.from_arrays([_lists(windows), _lists(starts)], ["windows", "starts"])
 
-    rows = materialize(docs.select(F.xxhash64("doc_id", "text").alias("row_id"), likely("text").alias("w"))
+    rows = materialize(docs.select(F.xxhash64("doc_id", "text").alias("row_id"), likely(F.col("text").cast("binary")).alias("w"))
                        .where(F.size("w.starts") > 0))
     each = rows.select("row_id", F.explode(F.arrays_zip("w.windows", "w.starts")).alias("w")).select(
         "row_id", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
@@ -142,17 +155,22 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     rows = with_match_flag(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id")),
                            F.col("row_id"), found.select("row_id"), "near")
 
-    @F.pandas_udf("text string, n_words long, n_removed long")
-    def remaining(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("text string, n_words long, n_removed long")
+    def remaining(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, starts in batches:
-            made = []
-            for text, at in zip(texts, starts):
-                words = (text or "").encode().split()
-                left = uncovered(words, at, width)
-                made.append((b" ".join(left).decode(), len(words), len(words) - len(left)))
-            yield pd.DataFrame(made, columns=["text", "n_words", "n_removed"])
+            for first in range(0, len(texts), SLICE):
+                kept, n_words, n_removed = [], [], []
+                for text, at in zip(texts.slice(first, SLICE), starts.slice(first, SLICE)):
+                    words = (text.as_py() or b"").split()
+                    left = uncovered(words, at.values.to_numpy() if at.is_valid else None, width)
+                    kept.append(b" ".join(left).decode())
+                    n_words.append(len(words))
+                    n_removed.append(len(words) - len(left))
+                yield pa.StructArray.from_arrays(
+                    [pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
+                    ["text", "n_words", "n_removed"])
 
     touched = rows.where("near").join(found, "row_id", "left").select("doc_id", "text", "starts")
     whole = rows.where("not near").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))
-    return (touched.unionByName(whole).select("doc_id", remaining("text", "starts").alias("r"))
+    return (touched.unionByName(whole).select("doc_id", remaining(F.col("text").cast("binary"), "starts").alias("r"))
             .select("doc_id", "r.*"))
