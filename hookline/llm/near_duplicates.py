@@ -25,6 +25,10 @@ SKETCH = 32
 #: A pair as similar as 0.8 shares at least this many values of its union's sketch but for
 #: one pair in a million (binomial tail); the filter passes what shares as many.
 SHARED = 14
+#: Nodes of lists longer than this are compared in blocks, those of shorter ones pair by pair.
+LONG_LIST = 64
+#: Nodes, and shingles of all of them together, that make up a block.
+BLOCK_NODES, BLOCK_SHINGLES = 256, 400_000
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -110,6 +114,60 @@ def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, pe
             .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
 
 
+def links_of_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links (a, b) between the nodes of two blocks, or within one if ``second`` is never true.
+
+    ``rows`` has node, part, second and shingles. Nodes of one part are linked already and
+    not compared; a node gets one link to each other part that it is similar to.
+    """
+    left = rows[~rows["second"]]
+    right = rows[rows["second"]] if rows["second"].any() else left
+    sizes = right["shingles"].map(len).to_numpy()
+    starts = np.concatenate([[0], sizes.cumsum()[:-1]])
+    known, codes = np.unique(np.concatenate(right["shingles"].to_list()), return_inverse=True)
+    nodes, parts = right["node"].to_numpy(), right["part"].to_numpy()
+    found = []
+    for node, part, values in zip(left["node"], left["part"], left["shingles"]):
+        held = np.zeros(len(known), np.int32)
+        at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        held[at[known[at] == values]] = 1
+        both = np.add.reduceat(held[codes], starts)
+        near = np.flatnonzero((both * 100 >= (len(values) + sizes - both) * percent) & (parts != part))
+        found += [(node, nodes[i]) for i in near[np.unique(parts[near], return_index=True)[1]]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _links_in_long_lists(docs: DataFrame, lists: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between nodes of different parts that meet in long lists.
+
+    ``lists`` has value, node, part, component (null for a node without a link) and n, the
+    length of the list. Nodes are put in blocks of bounded size, by component or else by
+    their longest list. Blocks that meet in a list are compared as a whole inside one task,
+    so no row is made for a pair that turns out not to be similar.
+    """
+    homes = (lists.groupBy("node", "part", "component")
+             .agg(F.max_by("value", F.struct("n", "value")).alias("home"))
+             .withColumn("home", F.coalesce("component", "home"))
+             .join(nodes.select("node", "n_shingles"), "node"))
+    blocks = homes.groupBy("home").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    placed = materialize(homes.join(blocks, "home").select(
+        "node", "part", "component",
+        F.xxhash64("home", F.col("component").isNull(), F.pmod(F.xxhash64("node"), "blocks")).alias("block")))
+    met = lists.select("value", "node").join(placed, "node").select("value", "block", "component").distinct()
+    pairs = materialize(
+        met.select("value", F.col("block").alias("low"), F.col("component").alias("of_low"))
+        .join(met.select("value", F.col("block").alias("high"), F.col("component").alias("of_high")), "value")
+        .where("low <= high and coalesce(of_low <> of_high, true)").select("low", "high").distinct())
+    sets = materialize(placed.select("node", "part", "block").join(
+        _full_sets(docs, nodes.join(placed.select("node"), "node", "left_semi").select("node", "doc_id"), width), "node"))
+    rows = (pairs.join(sets, F.col("low") == F.col("block")).withColumn("second", F.lit(False))
+            .unionByName(pairs.where("low < high").join(sets, F.col("high") == F.col("block"))
+                         .withColumn("second", F.lit(True))))
+    return (rows.select("low", "high", "node", "part", "second", "shingles").groupBy("low", "high")
+            .applyInPandas(lambda block: links_of_block(block, percent), "a long, b long"))
+
+
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by shingle sets whose Jaccard similarity is ``percent`` or more.
 
@@ -120,8 +178,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Equal sets meet first in one pre-aggregated group. In a list, every node is compared
     with one hub, twice with different hubs; after each time linked nodes count as one
-    component, and only nodes of different components are then compared with each other. So
-    a large group of near copies costs a few comparisons per copy and no link is lost.
+    component, and only nodes of different components are then compared with each other, in
+    blocks where a list is long. So a large group of near copies costs a few comparisons per
+    copy and no link is lost.
     """
     marked = materialize(shingle_sketches(docs, width))
     nodes = materialize(
@@ -133,13 +192,14 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     for attempt in ("one hub", "a hub per list", "all that is left"):
         open_lists = lists.withColumn("part", F.col("node")) if components is None else (
             lists.join(components, "node", "left")
-            .select("value", "node", F.coalesce("component", "node").alias("part")))
+            .select("value", "node", F.coalesce("component", "node").alias("part"), "component"))
         mixed = open_lists.groupBy("value").agg(
-            F.min("part").alias("low"), F.max("part").alias("high"),
+            F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"),
             F.min("node").alias("hub") if attempt == "one hub"
             else F.min_by("node", F.xxhash64("node", "value")).alias("hub")).where("low < high")
         if attempt == "all that is left":
-            left = open_lists.join(mixed.select("value"), "value", "left_semi")
+            mixed_lists = materialize(open_lists.join(mixed.select("value", "n"), "value"))
+            left = mixed_lists.where(F.col("n") <= LONG_LIST)
             pairs = (left.select("value", F.col("node").alias("a"), F.col("part").alias("part_a"))
                      .join(left.select("value", F.col("node").alias("b"), F.col("part").alias("part_b")), "value")
                      .where("part_a < part_b"))
@@ -150,6 +210,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
                 F.col("node").alias("a"), F.col("hub").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _similar(docs, pairs, nodes, width, percent)
+        if attempt == "all that is left":
+            found = found.unionByName(_links_in_long_lists(
+                docs, mixed_lists.where(F.col("n") > LONG_LIST), nodes, width, percent))
         edges = materialize(found if edges is None else edges.unionByName(found))
         components = connected_components(edges)
 

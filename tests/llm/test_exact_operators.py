@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -172,3 +173,25 @@ def test_empty_tables(spark):
                    line_dedup.drop_repeated_lines(none), passages.remove_repeated_passages(none),
                    decontaminate.find_contamination(none, items), quality_rules.apply_quality_rules(none)):
         assert result.count() == 0
+
+
+def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
+    # made-up texts: near copies of one text, and others that share much of it but too little
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words, f"copy{i}"]) for i in range(30)]
+    texts += [" ".join([*words[:78], *(f"own{i}x{j}" for j in range(22))]) for i in range(25)]
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", 4)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(docs, 2, 80).collect()}
+    assert found == {i: 0 if i < 30 else i for i in range(55)}
+
+
+def test_blocks_link_only_parts_that_are_similar():
+    sets = [np.arange(0, 100), np.arange(5, 105), np.arange(60, 160), np.arange(62, 162)]
+    rows = pd.DataFrame({"node": [1, 2, 3, 4], "part": [1, 2, 3, 4], "second": False, "shingles": sets})
+    both = {tuple(sorted(x)) for x in near_duplicates.links_of_block(rows, 80).itertuples(index=False)}
+    assert both == {(1, 2), (3, 4)}
+    rows["second"] = [False, True, False, True]
+    assert len(near_duplicates.links_of_block(rows.assign(part=[1, 1, 3, 3]), 80)) == 0
+    assert len(near_duplicates.links_of_block(rows, 80)) == 2
