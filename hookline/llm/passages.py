@@ -38,7 +38,7 @@ def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def representatives(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The run that stands for each window, and every run that stands for any.
+    """The run that stands for each window, and all runs of the text.
 
     A window of ``width`` words is represented by the smallest hash among its runs of ``RUN``
     words. Equal windows have equal representatives, and if they start at different places so
@@ -48,10 +48,16 @@ def representatives(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     span = width - min(RUN, width) + 1
     if len(runs) < span:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    smallest = _sliding(np.minimum, runs, span)
-    edge = np.zeros(span - 1, np.uint64)
-    chosen = _sliding(np.maximum, np.concatenate([edge, smallest, edge]), span) == runs
-    return smallest, runs[chosen]
+    return _sliding(np.minimum, runs, span), runs
+
+
+def representing_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Every run that stands for a window, once for each place where it starts."""
+    smallest, runs = representatives(hashes, width)
+    edge = np.zeros(len(runs) - len(smallest), np.uint64)
+    if not len(runs):
+        return runs
+    return runs[_sliding(np.maximum, np.concatenate([edge, smallest, edge]), len(edge) + 1) == runs]
 
 
 def _hashes(text: bytes | None) -> np.ndarray:
@@ -84,7 +90,7 @@ def repeat_sketch(docs: DataFrame, width: int) -> Broadcast:
     @F.arrow_udf("array<long>")
     def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _slices(batches):
-            yield _lists([representatives(_hashes(t), width)[1].view(np.int64) for t in texts])
+            yield _lists([representing_runs(_hashes(t), width).view(np.int64) for t in texts])
 
     value = F.explode(chosen(F.col("text").cast("binary"))).alias("value")
     cells = F.explode(F.array(*[
@@ -99,12 +105,15 @@ def repeat_sketch(docs: DataFrame, width: int) -> Broadcast:
 
 
 def may_repeat(values: np.ndarray, bitmaps: np.ndarray) -> np.ndarray:
-    """Whether the sketch estimates two or more occurrences of each value."""
-    found = np.ones(len(values), bool)
+    """Whether the sketch estimates two or more occurrences of each value.
+
+    Neighbouring windows mostly share a value, which is looked up once."""
+    first = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    found = np.ones(len(first), bool)
     for row, bitmap in enumerate(bitmaps):
-        cell = _cells(values, row)
+        cell = _cells(values[first], row)
         found &= (bitmap[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
-    return found
+    return np.repeat(found, np.diff(first, append=len(values)))
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
