@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hookline.llm.components import connected_components
 from hookline.llm.routing import with_match_flag
-from hookline.llm.words import window_hashes, word_hashes
+from hookline.llm.words import list_array, text_slices, window_hashes, word_hashes
 from hookline.session import materialize
 
 #: Hashes kept of each document.
@@ -31,44 +32,46 @@ LONG_LIST = 64
 BLOCK_NODES, BLOCK_SHINGLES = 256, 400_000
 
 
-def shingles(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles of ``width`` words, A-Z lower-cased.
+def shingles(text: bytes | None, width: int) -> np.ndarray:
+    """Sorted distinct hashes of a UTF-8 text's shingles of ``width`` words, A-Z lower-cased.
 
     A text of fewer words is one shingle; a text without words has none.
     """
-    words = (text or "").encode().lower().split()
+    words = (text or b"").lower().split()
     return np.unique(window_hashes(word_hashes(words), min(width, len(words) or 1)).view(np.int64))
 
 
+def _set_id(values: np.ndarray) -> int | None:
+    """Hash that stands for a whole set; None for the empty one."""
+    return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())))) if len(values) else None
+
+
 def shingle_sketches(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, set_id (hash of the whole set; null if it is empty) and sketch."""
 
-    @F.pandas_udf("n_shingles long, set_id long, sketch array<long>")
-    def sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+    @F.arrow_udf("n_shingles long, set_id long, sketch array<long>")
+    def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
             sets = [shingles(t, width) for t in texts]
-            yield pd.DataFrame({
-                "n_shingles": [len(s) for s in sets],
-                "set_id": pd.array([int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(s.tobytes()))))
-                                    if len(s) else None for s in sets], "Int64"),
-                "sketch": [s[:SKETCH] for s in sets]})
+            yield pa.StructArray.from_arrays(
+                [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
+                 list_array([s[:SKETCH] for s in sets])], ["n_shingles", "set_id", "sketch"])
 
-    return docs.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", sketched(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``node`` and its whole ``shingles`` for the wanted nodes (columns node, doc_id)."""
 
-    @F.pandas_udf("node long, shingles array<long>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+    @F.arrow_udf("node long, shingles array<long>")
+    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
             sets = [shingles(t, width) for t in texts]
-            yield pd.DataFrame({
-                "node": [int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())))) for s in sets],
-                "shingles": sets})
+            yield pa.StructArray.from_arrays(
+                [pa.array(map(_set_id, sets), pa.int64()), list_array(sets)], ["node", "shingles"])
 
     near = with_match_flag(docs.select("doc_id", "text"), F.col("doc_id"), wanted.select("doc_id"), "near")
-    return (near.where("near and text is not null").select(whole("text").alias("s")).select("s.*")
+    return (near.where("near and text is not null").select(whole(F.col("text").cast("binary")).alias("s")).select("s.*")
             .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))
 
 
@@ -95,7 +98,7 @@ def _lists(nodes: DataFrame, percent: int) -> DataFrame:
             .select("c.value", "node"))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+def _similar(sets: DataFrame, pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough; sketches rule most others out first."""
     side = lambda df, k, *more: df.select(F.col("node").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in more])
     # Both sketches hold every member of the union's sketch that both sets have.
@@ -106,8 +109,8 @@ def _similar(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int, pe
         .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
         .where(common >= F.least(F.lit(SHARED), F.floor(F.size(union) * percent / 100)))
         .select("a", "b"))
-    sets = _full_sets(docs, nodes.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(),
-                                       "node", "left_semi"), width)
+    sets = with_match_flag(sets, F.col("node"), likely.select(F.explode(F.array("a", "b")).alias("node")),
+                           "near").where("near")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
             .select("a", "b", both.alias("both"), (F.size("shingles_a") + F.size("shingles_b")).alias("sum"))
@@ -137,7 +140,7 @@ def links_of_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _links_in_long_lists(docs: DataFrame, lists: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+def _links_in_long_lists(sets: DataFrame, lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of different parts that meet in long lists.
 
     ``lists`` has value, node, part, component (null for a node without a link) and n, the
@@ -160,7 +163,7 @@ def _links_in_long_lists(docs: DataFrame, lists: DataFrame, nodes: DataFrame, wi
         .join(met.select("value", F.col("block").alias("high"), F.col("component").alias("of_high")), "value")
         .where("low <= high and coalesce(of_low <> of_high, true)").select("low", "high").distinct())
     sets = materialize(placed.select("node", "part", "block").join(
-        _full_sets(docs, nodes.join(placed.select("node"), "node", "left_semi").select("node", "doc_id"), width), "node"))
+        with_match_flag(sets, F.col("node"), placed.select("node"), "near").where("near").drop("near"), "node"))
     rows = (pairs.join(sets, F.col("low") == F.col("block")).withColumn("second", F.lit(False))
             .unionByName(pairs.where("low < high").join(sets, F.col("high") == F.col("block"))
                          .withColumn("second", F.lit(True))))
@@ -188,6 +191,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("sketch").alias("sketch")))
     lists = materialize(_lists(nodes, percent))
+    sets = materialize(_full_sets(docs, nodes.join(lists.select("node"), "node", "left_semi"), width))
     edges, components = None, None
     for attempt in ("one hub", "a hub per list", "all that is left"):
         open_lists = lists.withColumn("part", F.col("node")) if components is None else (
@@ -209,10 +213,10 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
             pairs = open_lists.join(hubs, "value").where("part <> hub_part").select(
                 F.col("node").alias("a"), F.col("hub").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _similar(docs, pairs, nodes, width, percent)
+        found = _similar(sets, pairs, nodes, percent)
         if attempt == "all that is left":
             found = found.unionByName(_links_in_long_lists(
-                docs, mixed_lists.where(F.col("n") > LONG_LIST), nodes, width, percent))
+                sets, mixed_lists.where(F.col("n") > LONG_LIST), nodes, percent))
         edges = materialize(found if edges is None else edges.unionByName(found))
         components = connected_components(edges)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hookline.llm.routing import with_match_flag
-from hookline.llm.words import window_hashes, word_hashes
+from hookline.llm.words import SLICE, list_array, text_slices, window_hashes, word_hashes
 from hookline.session import materialize
 
 #: Words of the short runs that represent windows in the sketch.
@@ -24,8 +24,6 @@ RUN = 12
 #: executors has one bit per cell (8 MB), whatever the size of the corpus; with more data
 #: more windows are estimated to repeat and go on to the exact step.
 ROWS, CELL_BITS = 2, 25
-#: Texts whose windows are held in memory at once.
-SLICE = 500
 
 
 def _sliding(best, values: np.ndarray, width: int) -> np.ndarray:
@@ -64,18 +62,6 @@ def _hashes(text: bytes | None) -> np.ndarray:
     return word_hashes((text or b"").split())
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
-    """The texts (UTF-8) of Arrow batches, ``SLICE`` at a time."""
-    for batch in batches:
-        for start in range(0, len(batch), SLICE):
-            yield batch.slice(start, SLICE).to_pylist()
-
-
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    """An Arrow array with one list for each NumPy array."""
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
-
-
 def _cells(values: np.ndarray, row: int) -> np.ndarray:
     return (values >> np.uint64(row * CELL_BITS)) & np.uint64((1 << CELL_BITS) - 1)
 
@@ -89,8 +75,8 @@ def repeat_sketch(docs: DataFrame, width: int) -> Broadcast:
 
     @F.arrow_udf("array<long>")
     def chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _slices(batches):
-            yield _lists([representing_runs(_hashes(t), width).view(np.int64) for t in texts])
+        for texts in text_slices(batches):
+            yield list_array([representing_runs(_hashes(t), width).view(np.int64) for t in texts])
 
     value = F.explode(chosen(F.col("text").cast("binary"))).alias("value")
     cells = F.explode(F.array(*[
@@ -125,14 +111,14 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
 
     @F.arrow_udf("windows array<long>, starts array<int>")
     def likely(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _slices(batches):
+        for texts in text_slices(batches):
             windows, starts = [], []
             for text in texts:
                 hashes = _hashes(text)
                 at = np.flatnonzero(may_repeat(representatives(hashes, width)[0], sketch.value))
                 starts.append(at.astype(np.int32))
                 windows.append(window_hashes(hashes, width)[at].view(np.int64) if len(at) else at)
-            yield pa.StructArray.from_arrays([_lists(windows), _lists(starts)], ["windows", "starts"])
+            yield pa.StructArray.from_arrays([list_array(windows), list_array(starts)], ["windows", "starts"])
 
     rows = materialize(docs.select(F.xxhash64("doc_id", "text").alias("row_id"), likely(F.col("text").cast("binary")).alias("w"))
                        .where(F.size("w.starts") > 0))

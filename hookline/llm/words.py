@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+#: Texts whose words are held in memory at once.
+SLICE = 500
+
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -61,6 +67,18 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(joined[:count])
 
 
+def text_slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
+    """The texts (UTF-8) of Arrow batches, ``SLICE`` at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE).to_pylist()
+
+
+def list_array(rows: list[np.ndarray]) -> pa.Array:
+    """An Arrow array with one list for each NumPy array."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows))
+
+
 class WordTable(dict):
     """A row of numbers for each word met, computed for many new words at once.
 
