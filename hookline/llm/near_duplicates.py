@@ -8,6 +8,7 @@ union estimates its overlap, and the full sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -98,21 +99,23 @@ def _lists(nodes: DataFrame, percent: int) -> DataFrame:
             .select("c.value", "node"))
 
 
-def _similar(sets: DataFrame, pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap enough; sketches rule most others out first."""
-    side = lambda df, k, *more: df.select(F.col("node").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in more])
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches allow them to be similar enough."""
+    side = lambda k: nodes.select(*[F.col(c).alias(f"{c}_{k}") for c in ("sketch", "n_shingles")], F.col("node").alias(k))
     # Both sketches hold every member of the union's sketch that both sets have.
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    likely = materialize(
-        pairs.join(side(nodes, "a", "sketch", "n_shingles"), "a").join(side(nodes, "b", "sketch", "n_shingles"), "b")
-        .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-        .where(common >= F.least(F.lit(SHARED), F.floor(F.size(union) * percent / 100)))
-        .select("a", "b"))
-    sets = with_match_flag(sets, F.col("node"), likely.select(F.explode(F.array("a", "b")).alias("node")),
-                           "near").where("near")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+            .where(common >= F.least(F.lit(SHARED), F.floor(F.size(union) * percent / 100)))
+            .select("a", "b"))
+
+
+def _similar(sets: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets overlap enough."""
+    side = lambda k: sets.select(F.col("node").alias(k), F.col("shingles").alias(f"shingles_{k}"))
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
+    return (likely.join(side("a"), "a").join(side("b"), "b")
             .select("a", "b", both.alias("both"), (F.size("shingles_a") + F.size("shingles_b")).alias("sum"))
             .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * percent).select("a", "b"))
 
@@ -171,6 +174,17 @@ def _links_in_long_lists(sets: DataFrame, lists: DataFrame, nodes: DataFrame, pe
             .applyInPandas(lambda block: links_of_block(block, percent), "a long, b long"))
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs of two different nodes as columns a < b."""
+    first, second = pairs.columns
+    return pairs.where(F.col(first) != F.col(second)).select(
+        F.least(first, second).alias("a"), F.greatest(first, second).alias("b")).distinct()
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by shingle sets whose Jaccard similarity is ``percent`` or more.
 
@@ -180,8 +194,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     compared as documents of their own.
 
     Equal sets meet first in one pre-aggregated group. In a list, every node is compared
-    with one hub, twice with different hubs; after each time linked nodes count as one
-    component, and only nodes of different components are then compared with each other, in
+    with two hubs; linked nodes then count as one component, and only nodes of different components are then compared with each other, in
     blocks where a list is long. So a large group of near copies costs a few comparisons per
     copy and no link is lost.
     """
@@ -191,34 +204,28 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
              F.first("sketch").alias("sketch")))
     lists = materialize(_lists(nodes, percent))
-    sets = materialize(_full_sets(docs, nodes.join(lists.select("node"), "node", "left_semi"), width))
-    edges, components = None, None
-    for attempt in ("one hub", "a hub per list", "all that is left"):
-        open_lists = lists.withColumn("part", F.col("node")) if components is None else (
-            lists.join(components, "node", "left")
-            .select("value", "node", F.coalesce("component", "node").alias("part"), "component"))
-        mixed = open_lists.groupBy("value").agg(
-            F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("n"),
-            F.min("node").alias("hub") if attempt == "one hub"
-            else F.min_by("node", F.xxhash64("node", "value")).alias("hub")).where("low < high")
-        if attempt == "all that is left":
-            mixed_lists = materialize(open_lists.join(mixed.select("value", "n"), "value"))
-            left = mixed_lists.where(F.col("n") <= LONG_LIST)
-            pairs = (left.select("value", F.col("node").alias("a"), F.col("part").alias("part_a"))
-                     .join(left.select("value", F.col("node").alias("b"), F.col("part").alias("part_b")), "value")
-                     .where("part_a < part_b"))
-        else:
-            hubs = mixed.join(open_lists.select("value", F.col("node").alias("hub"), F.col("part").alias("hub_part")),
-                              ["value", "hub"])
-            pairs = open_lists.join(hubs, "value").where("part <> hub_part").select(
-                F.col("node").alias("a"), F.col("hub").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _similar(sets, pairs, nodes, percent)
-        if attempt == "all that is left":
-            found = found.unionByName(_links_in_long_lists(
-                sets, mixed_lists.where(F.col("n") > LONG_LIST), nodes, percent))
-        edges = materialize(found if edges is None else edges.unionByName(found))
-        components = connected_components(edges)
+
+    def sets_of(*wanted: DataFrame) -> DataFrame:
+        every = reduce(DataFrame.unionByName, wanted)
+        return materialize(_full_sets(docs, nodes.join(every, "node", "left_semi"), width))
+
+    hubs = lists.groupBy("value").agg(F.array_distinct(F.array(
+        F.min("node"), F.min_by("node", F.xxhash64("node", "value")))).alias("hubs")).select(
+        "value", F.explode("hubs").alias("hub"))
+    likely = materialize(_likely(_ordered(lists.join(hubs, "value").select("node", "hub")), nodes, percent))
+    edges = materialize(_similar(sets_of(_ends(likely)), likely, percent))
+    parts = lists.join(connected_components(edges), "node", "left").withColumn("part", F.coalesce("component", "node"))
+    mixed = parts.groupBy("value").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    left = materialize(parts.join(mixed.where("low < high").select("value", "n"), "value"))
+    short, long = left.where(F.col("n") <= LONG_LIST), left.where(F.col("n") > LONG_LIST)
+    pairs = (short.select("value", F.col("node").alias("a"), F.col("part").alias("part_a"))
+             .join(short.select("value", F.col("node").alias("b"), F.col("part").alias("part_b")), "value")
+             .where("part_a < part_b").select("a", "b"))
+    likely = materialize(_likely(_ordered(pairs), nodes, percent))
+    sets = sets_of(_ends(likely), long.select("node"))
+    edges = edges.unionByName(_similar(sets, likely, percent)).unionByName(
+        _links_in_long_lists(sets, long, nodes, percent))
+    components = connected_components(edges)
 
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
