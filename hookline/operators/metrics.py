@@ -94,6 +94,17 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score",
                       P.cast("bigint").alias("n_pos"), N.cast("bigint").alias("n_neg"))
 
 
+def column_aucs(df: DataFrame, columns: list[str], label: str = "label") -> DataFrame:
+    """ROC AUC of each numeric column taken as a score by itself: ``feature, rows, auc``.
+
+    Missing values are left out; a column without any value has no row, and auc is null
+    where only one class has values."""
+    long = df.select(label, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        label, columns, "feature", "score").where("score is not null and not isnan(score)")
+    return roc_auc(long, label, by=["feature"]).select(
+        "feature", (F.col("n_pos") + F.col("n_neg")).alias("rows"), "auc")
+
+
 def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """ROC points ``threshold, fpr, tpr`` from (0, 0) at +infinity, dropping inner points
     where the second differences of both cumulative counts are zero."""

@@ -30,15 +30,13 @@ def enrich(features: DataFrame, attributes: DataFrame, left_key: str = "url",
     Keys match exactly, and a null key matches only a null key; duplicate right keys
     multiply rows and a left row without a match keeps null attributes. The right key
     column is dropped. With ``small_left`` (a features table of bounded size, such as
-    a sample) the left side is broadcast and the large attribute table streams past
-    it, so a URL repeated many times cannot concentrate the join in one task.
+    a sample) its keys are broadcast first, so only matching attribute rows are shuffled.
     """
     right = attributes.withColumnRenamed(right_key, "_rk")
-    cond = features[left_key].eqNullSafe(right["_rk"])
     if small_left:
-        out = right.join(F.broadcast(features), cond, "right")
-    else:
-        out = features.join(right, cond, "left")
+        keys = features.select(F.col(left_key).alias("_lk")).distinct()
+        right = right.join(F.broadcast(keys), F.col("_rk").eqNullSafe(F.col("_lk")), "left_semi")
+    out = features.join(right, features[left_key].eqNullSafe(right["_rk"]), "left")
     return out.select(*features.columns, *[c for c in right.columns if c != "_rk"])
 
 

@@ -157,9 +157,13 @@ def robots_groups(robots: DataFrame) -> DataFrame:
                       F.when(F.col("r").isNotNull(), path).alias("path"))
 
 
-def origin_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
-    """One row per origin with a status-200 file whose groups apply to the agent:
-    ``origin, rules`` where rules is the ordered array of ``(allow, path)``."""
+def applied_rules(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
+    """Rules of the one group that applies to the agent at each origin.
+
+    Columns: ``origin, named, rule_no, allow, path``. ``named`` tells a group naming the agent
+    from one for '*'. A group with nothing but delays gives one row with a null rule_no;
+    an origin without a status-200 file or a matching group gives none.
+    """
     token = user_agent.split("/")[0].lower()
     groups = robots_groups(robots)
     named = ~F.col("has_star") & F.exists("agents", lambda a: F.lit(token).contains(F.lower(a)))
@@ -169,14 +173,30 @@ def origin_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFram
                     .where(F.col("prio").isNotNull()))
     chosen = ranked.groupBy("origin").agg(
         F.min(F.struct("prio", "group_no")).alias("pick"))
-    rules = (ranked.join(chosen, "origin")
-                   .where((F.col("prio") == F.col("pick.prio"))
-                          & (F.col("group_no") == F.col("pick.group_no")))
-                   .groupBy("origin")
-                   .agg(F.sort_array(F.collect_list(
-                       F.when(F.col("rule_no").isNotNull(),
-                              F.struct("rule_no", "allow", "path")))).alias("rules")))
-    return rules
+    return (ranked.join(chosen, "origin")
+                  .where((F.col("prio") == F.col("pick.prio"))
+                         & (F.col("group_no") == F.col("pick.group_no")))
+                  .select("origin", (F.col("prio") == 0).alias("named"), "rule_no", "allow", "path"))
+
+
+def origin_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
+    """One row per origin with a status-200 file whose groups apply to the agent:
+    ``origin, rules`` where rules is the ordered array of ``(allow, path)``."""
+    return applied_rules(robots, user_agent).groupBy("origin").agg(F.sort_array(F.collect_list(
+        F.when(F.col("rule_no").isNotNull(), F.struct("rule_no", "allow", "path")))).alias("rules"))
+
+
+def group_coverage(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
+    """Which group applies to the agent at every origin: ``origin, applied_group, rules``.
+
+    ``applied_group`` is 'named', '*' or 'none'; ``rules`` counts its Allow and Disallow lines.
+    """
+    found = applied_rules(robots, user_agent).groupBy("origin").agg(
+        F.max(F.when(F.col("named"), "named").otherwise("*")).alias("applied_group"),
+        F.count("rule_no").alias("rules"))
+    return robots.select("origin").distinct().join(found, "origin", "left").select(
+        "origin", F.coalesce("applied_group", F.lit("none")).alias("applied_group"),
+        F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"))
 
 
 @lru_cache(maxsize=8)

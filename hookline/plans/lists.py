@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from hookline.functions.urls import url_domain, url_feature_columns, with_url_parts
 from hookline.operators import prepare as PR
-from hookline.schema import ATTRIBUTE_NAMES, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
+from hookline.operators.metrics import column_aucs
+from hookline.schema import ATTRIBUTE_NAMES, NUMERIC_ATTRIBUTES, SUSPECT_ATTRIBUTES, TEXT_ATTRIBUTES
 from hookline.sources.tables import read_url_records
 
 
@@ -34,14 +35,15 @@ def url_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ip_host_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Per class: listed URLs whose host is an IP address in any accepted spelling."""
-    recs = read_url_records(spark, folder).where(F.col("URL").isNotNull())
-    feats = with_url_parts(recs.select("label", "URL"), "URL")
+    """Per class: listed URLs whose host is an IP address in any accepted spelling.
+
+    A class whose URLs are all missing has a row too, with a null share."""
+    feats = with_url_parts(read_url_records(spark, folder).select("label", "URL"), "URL")
     is_ip = url_feature_columns("URL")[1]  # the is_ip_address column
-    agg = feats.select("label", is_ip).groupBy("label").agg(
-        F.sum((F.col("is_ip_address") == 1).cast("bigint")).alias("ip_urls"),
-        F.count("is_ip_address").alias("all_urls"))
-    return agg.select("label", F.coalesce("ip_urls", F.lit(0)).alias("ip_urls"), "all_urls",
+    agg = feats.select("label", "URL", is_ip).groupBy("label").agg(
+        F.count(F.when(F.col("URL").isNotNull() & (F.col("is_ip_address") == 1), 1)).alias("ip_urls"),
+        F.count("URL").alias("all_urls"))
+    return agg.select("label", "ip_urls", "all_urls",
                       F.try_divide(F.col("ip_urls").cast("double"),
                                    F.when(F.col("all_urls") > 0, F.col("all_urls"))).alias("share"))
 
@@ -83,10 +85,10 @@ def duplicate_url_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_domains_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct domains per class (HyperLogLog++, about 2 % error)."""
+    """Approximate distinct domains per class (HyperLogLog++, about 1 % error)."""
     d = read_url_records(spark, folder).where(F.col("URL").isNotNull()).select(
         url_domain(F.col("URL")).alias("domain"), "label")
-    return d.groupBy("label").agg(F.approx_count_distinct("domain", 0.02).alias("domains"),
+    return d.groupBy("label").agg(F.approx_count_distinct("domain", 0.01).alias("domains"),
                                   F.count(F.lit(1)).alias("records"))
 
 
@@ -119,6 +121,18 @@ def drop_leaky_columns(spark: SparkSession, folder: str) -> DataFrame:
     return PR.drop_leaky(read_url_records(spark, folder))
 
 
+def feature_leakage_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each numeric attribute alone separates the classes, beside whether it is on
+    the list of suspected leaks: a check of that list."""
+    aucs = column_aucs(read_url_records(spark, folder), NUMERIC_ATTRIBUTES)
+    names = spark.createDataFrame(
+        [(i, c, c in SUSPECT_ATTRIBUTES) for i, c in enumerate(NUMERIC_ATTRIBUTES, 1)],
+        "position int, feature string, suspect boolean")
+    return names.join(aucs, "feature", "left").select(
+        "position", "feature", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "auc",
+        F.greatest("auc", 1 - F.col("auc")).alias("separation"), "suspect")
+
+
 # Reference SQL (DuckDB dialect) stating what some of these jobs return; the tests
 # compare the jobs with it on small tables.
 

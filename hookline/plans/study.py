@@ -38,6 +38,9 @@ from hookline.sources.tables import (
 
 SAMPLE_SIZE = 10000
 SEED = 42
+# Columns of the two hand-off files, in order.
+FEATURES_FILE = ["URL", "label", *FEATURE_NAMES]
+TRAINING_FILE = [*FEATURES_FILE, *ATTRIBUTE_NAMES]
 TEXT_FEATURES = ["ssl_certificate_issuer", "Domain", "TLD", "Title"]
 
 
@@ -184,16 +187,19 @@ def sample_features(spark: SparkSession, folder: str, n: int = SAMPLE_SIZE,
 
 
 def crawl_sample_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage one: stratified sample, robots policy, stored pages and certificates, features."""
-    return sample_features(spark, folder)
+    """Stage one: stratified sample, robots policy, stored pages and certificates, features.
+
+    Also writes the features table as headed CSV."""
+    rows = materialize(sample_features(spark, folder))
+    write_csv(spark, rows.select(*FEATURES_FILE), None, "features")
+    return rows
 
 
 def write_features_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the sample's feature rows as headed CSV (URL, label, 42 features) and
     return the file read back with every field as text."""
-    rows = sample_features(spark, folder).select("URL", "label", *FEATURE_NAMES)
-    path = write_csv(spark, rows, out, "features")
-    return read_back_text(spark, path, rows.columns)
+    path = write_csv(spark, sample_features(spark, folder).select(*FEATURES_FILE), out, "features")
+    return read_back_text(spark, path, FEATURES_FILE)
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,15 +213,17 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-filled 97-column training table (plus record_id and status)."""
-    return training_rows(spark, folder)
+    """The zero-filled 97-column training table (plus record_id and status), also written as
+    headed CSV."""
+    rows = materialize(training_rows(spark, folder))
+    write_csv(spark, rows.select(*TRAINING_FILE), None, "training")
+    return rows
 
 
 def export_training_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the 97-column training table as headed CSV and read it back as text."""
-    rows = training_rows(spark, folder).select("URL", "label", *FEATURE_NAMES, *ATTRIBUTE_NAMES)
-    path = write_csv(spark, rows, out, "training")
-    return read_back_text(spark, path, rows.columns)
+    path = write_csv(spark, training_rows(spark, folder).select(*TRAINING_FILE), out, "training")
+    return read_back_text(spark, path, TRAINING_FILE)
 
 
 def enrich_attributes(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,6 +308,14 @@ def train_evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
         ~((F.col("class") == "accuracy") & F.col("metric").isin("precision", "recall")))
 
 
+def ensemble_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the fitted ensemble and its members for every validation and hold-out row,
+    to choose thresholds and check calibration."""
+    fit = fit_study(spark, folder)
+    return fit.model.transform(fit.validation.unionByName(fit.holdout)).select(
+        "record_id", "split", "label", "p_forest", "p_boosted", "p_logistic", "score", "prediction")
+
+
 def ensemble_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve points of the fitted ensemble on the hold-out split."""
     fit = fit_study(spark, folder)
