@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hookline.llm.components import connected_components
@@ -27,6 +27,8 @@ SKETCH = 32
 #: A pair as similar as 0.8 shares at least this many values of its union's sketch but for
 #: one pair in a million (binomial tail); the filter passes what shares as many.
 SHARED = 14
+#: Bits of the outline of a sketch, in words of 64.
+OUTLINE = 256
 #: Nodes of lists longer than this are compared in blocks, those of shorter ones pair by pair.
 LONG_LIST = 64
 #: Nodes, and shingles of all of them together, that make up a block.
@@ -47,16 +49,24 @@ def _set_id(values: np.ndarray) -> int | None:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes())))) if len(values) else None
 
 
+def outline(sketch: np.ndarray) -> np.ndarray:
+    """A bitmap with one bit set for each value of a sketch; values may share a bit."""
+    held = np.zeros(OUTLINE, np.uint8)
+    held[sketch & (OUTLINE - 1)] = 1
+    return np.packbits(held).view(np.int64)
+
+
 def shingle_sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (hash of the whole set; null if it is empty) and sketch."""
+    """doc_id, n_shingles, set_id (hash of the whole set; null if it is empty), sketch and outline."""
 
-    @F.arrow_udf("n_shingles long, set_id long, sketch array<long>")
+    @F.arrow_udf("n_shingles long, set_id long, sketch array<long>, outline array<long>")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             sets = [shingles(t, width) for t in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                 list_array([s[:SKETCH] for s in sets])], ["n_shingles", "set_id", "sketch"])
+                 list_array([s[:SKETCH] for s in sets]), list_array([outline(s[:SKETCH]) for s in sets])],
+                ["n_shingles", "set_id", "sketch", "outline"])
 
     return docs.select("doc_id", sketched(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
 
@@ -77,8 +87,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _lists(nodes: DataFrame, percent: int) -> DataFrame:
-    """Inverted lists: rows (value, node) such that any two nodes that can be similar enough
-    share a value.
+    """Inverted lists: rows (value, node, and what ``_may_match`` looks at) such that any two
+    nodes that can be similar enough share a value.
 
     Similar nodes share ``SHARED`` retained values, so they also share one when each node
     leaves out ``SHARED - 1`` of its values. It leaves out those found in the most
@@ -94,9 +104,33 @@ def _lists(nodes: DataFrame, percent: int) -> DataFrame:
                   .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("common"))
                   .where(F.size("common") >= least)
                   .withColumn("room", F.size("common") - least + 1))
-    return (rare_first.where("room > 0")
-            .select("node", F.explode(F.slice("common", F.lit(1), F.col("room").cast("int"))).alias("c"))
-            .select("c.value", "node"))
+    return (rare_first.where("room > 0").join(nodes.select("node", "n_shingles", "outline"), "node")
+            .select("node", "held", "n_shingles", "outline",
+                    F.explode(F.slice("common", F.lit(1), F.col("room").cast("int"))).alias("c"))
+            .select("c.value", "node", "held", "n_shingles", "outline"))
+
+
+def _side(lists: DataFrame, k: str, *more: str) -> DataFrame:
+    """Inverted lists with the node as column ``k`` and its other columns marked with it."""
+    return lists.select("value", F.col("node").alias(k), *[
+        F.col(c).alias(f"{c}_{k}") for c in ("held", "n_shingles", "outline", *more)])
+
+
+def _sizes_fit(percent: int) -> Column:
+    """Whether the set sizes of the nodes a and b allow them to be similar enough."""
+    return F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent
+
+
+def _may_match(percent: int) -> Column:
+    """Whether sizes and outlines allow the nodes a and b to be similar enough.
+
+    Every bit that only one outline has stands for a value that only one sketch has, so the
+    differing bits bound from above how many values are shared.
+    """
+    differing = sum((F.bit_count(F.col("outline_a")[i].bitwiseXOR(F.col("outline_b")[i])) for i in range(OUTLINE // 64)),
+                    F.lit(0))
+    least = F.least(F.lit(SHARED), F.floor(F.greatest("held_a", "held_b") * percent / 100))
+    return _sizes_fit(percent) & (F.col("held_a") + F.col("held_b") - differing >= 2 * least)
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -106,7 +140,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+            .where(_sizes_fit(percent))
             .where(common >= F.least(F.lit(SHARED), F.floor(F.size(union) * percent / 100)))
             .select("a", "b"))
 
@@ -143,18 +177,17 @@ def links_of_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _links_in_long_lists(sets: DataFrame, lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _links_in_long_lists(sets: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
     """Links between nodes of different parts that meet in long lists.
 
-    ``lists`` has value, node, part, component (null for a node without a link) and n, the
+    ``lists`` has value, node, n_shingles, part, component (null for a node without a link) and n, the
     length of the list. Nodes are put in blocks of bounded size, by component or else by
     their longest list. Blocks that meet in a list are compared as a whole inside one task,
     so no row is made for a pair that turns out not to be similar.
     """
     homes = (lists.groupBy("node", "part", "component")
-             .agg(F.max_by("value", F.struct("n", "value")).alias("home"))
-             .withColumn("home", F.coalesce("component", "home"))
-             .join(nodes.select("node", "n_shingles"), "node"))
+             .agg(F.max_by("value", F.struct("n", "value")).alias("home"), F.first("n_shingles").alias("n_shingles"))
+             .withColumn("home", F.coalesce("component", "home")))
     blocks = homes.groupBy("home").agg(F.ceil(F.greatest(
         F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     placed = materialize(homes.join(blocks, "home").select(
@@ -194,37 +227,38 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     compared as documents of their own.
 
     Equal sets meet first in one pre-aggregated group. In a list, every node is compared
-    with two hubs; linked nodes then count as one component, and only nodes of different components are then compared with each other, in
-    blocks where a list is long. So a large group of near copies costs a few comparisons per
+    with two hubs. Linked nodes then count as one component, and only nodes of different
+    components are compared with each other, in blocks where a list is long. So a large group of near copies costs a few comparisons per
     copy and no link is lost.
     """
     marked = materialize(shingle_sketches(docs, width))
     nodes = materialize(
         marked.where("set_id is not null").groupBy(F.col("set_id").alias("node"))
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-             F.first("sketch").alias("sketch")))
+             F.first("sketch").alias("sketch"), F.first("outline").alias("outline")))
     lists = materialize(_lists(nodes, percent))
 
     def sets_of(*wanted: DataFrame) -> DataFrame:
         every = reduce(DataFrame.unionByName, wanted)
         return materialize(_full_sets(docs, nodes.join(every, "node", "left_semi"), width))
 
+    entry = F.struct("node", "held", "n_shingles", "outline")
     hubs = lists.groupBy("value").agg(F.array_distinct(F.array(
-        F.min("node"), F.min_by("node", F.xxhash64("node", "value")))).alias("hubs")).select(
-        "value", F.explode("hubs").alias("hub"))
-    likely = materialize(_likely(_ordered(lists.join(hubs, "value").select("node", "hub")), nodes, percent))
+        F.min_by(entry, "node"), F.min_by(entry, F.xxhash64("node", "value")))).alias("hubs")).select(
+        "value", F.explode("hubs").alias("hub")).select("value", "hub.*")
+    likely = materialize(_likely(_ordered(
+        _side(lists, "a").join(_side(hubs, "b"), "value").where(_may_match(percent)).select("a", "b")), nodes, percent))
     edges = materialize(_similar(sets_of(_ends(likely)), likely, percent))
     parts = lists.join(connected_components(edges), "node", "left").withColumn("part", F.coalesce("component", "node"))
     mixed = parts.groupBy("value").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
     left = materialize(parts.join(mixed.where("low < high").select("value", "n"), "value"))
     short, long = left.where(F.col("n") <= LONG_LIST), left.where(F.col("n") > LONG_LIST)
-    pairs = (short.select("value", F.col("node").alias("a"), F.col("part").alias("part_a"))
-             .join(short.select("value", F.col("node").alias("b"), F.col("part").alias("part_b")), "value")
-             .where("part_a < part_b").select("a", "b"))
+    pairs = (_side(short, "a", "part").join(_side(short, "b", "part"), "value")
+             .where(F.col("part_a") < F.col("part_b")).where(_may_match(percent)).select("a", "b"))
     likely = materialize(_likely(_ordered(pairs), nodes, percent))
     sets = sets_of(_ends(likely), long.select("node"))
     edges = edges.unionByName(_similar(sets, likely, percent)).unionByName(
-        _links_in_long_lists(sets, long, nodes, percent))
+        _links_in_long_lists(sets, long, percent))
     components = connected_components(edges)
 
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn(
