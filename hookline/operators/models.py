@@ -1,7 +1,7 @@
 """The soft-voting ensemble: balanced forest, boosted trees and elastic-net logistic.
 
-All three learners are Spark MLlib estimators trained as distributed jobs on the
-same cached rows. MLlib has no voting ensemble, so :class:`SoftVotingEnsemble`
+The trees are Spark MLlib estimators, the regression is this library's own; all are
+distributed jobs on the same cached rows. MLlib has no voting ensemble, so :class:`SoftVotingEnsemble`
 fits the three and :class:`SoftVotingModel` averages their class-1 probabilities.
 """
 
@@ -10,15 +10,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hookline.operators.logistic import fit_elastic_net
+
 
 def balanced_weights(df: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
     """Add ``weight = n / (k * n_c)``: n rows, k classes present, n_c rows of the class."""
@@ -63,19 +61,12 @@ class EnsembleParams:
     l1_ratio: float = 0.5
     inverse_strength: float = 1.0
     max_iter: int = 10000
-    # convergence tolerance of the logistic member; tighter than the usual 1e-4 of
-    # saga-style solvers, looser than the 1e-9 used when the coefficients themselves
-    # are the result (see LOGISTIC_OPTIMUM)
-    tol: float = 1e-6
+    # largest move of a logistic coefficient (of standardized features) that ends its fit
+    tol: float = 1e-8
     seed: int = 42
     weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
 
-# Parameters for a logistic fit whose coefficients are reported: iterate to a tight
-# tolerance so they stand for the optimum of the objective.
-LOGISTIC_OPTIMUM = EnsembleParams(tol=1e-9)
-
-
 def fit_forest(train: DataFrame, p: EnsembleParams = EnsembleParams(), label: str = "label",
                features: str = "_fv"):
     """Class-balanced random forest (square-root feature subsets per split)."""
@@ -103,18 +94,10 @@ def fit_logistic(train: DataFrame, p: EnsembleParams = EnsembleParams(), label:
     """Class-balanced elastic-net logistic regression.
 
     Minimises sum_i w_i logloss_i + C^-1 (l1_ratio |b|_1 + (1 - l1_ratio)/2 |b|^2).
-    MLlib averages the weighted loss, so its regularisation is ``1 / (C * sum w)``;
-    with balanced weights ``sum w`` equals the row count.
     """
     w = balanced_weights(train, label, "_w")
-    total = w.agg(F.sum("_w")).first()[0]
-    lr = LogisticRegression(labelCol=label, featuresCol=features, weightCol="_w",
-                            elasticNetParam=p.l1_ratio,
-                            regParam=1.0 / (p.inverse_strength * total),
-                            standardization=False, maxIter=p.max_iter, tol=p.tol,
-                            probabilityCol="_prob_lr", rawPredictionCol="_raw_lr",
-                            predictionCol="_pred_lr")
-    return lr.fit(w)
+    return fit_elastic_net(w, label, "_w", features, p.l1_ratio / p.inverse_strength,
+                           (1 - p.l1_ratio) / p.inverse_strength, p.tol, p.max_iter)
 
 
 def class1(prob_col: str) -> F.Column:
@@ -136,11 +119,9 @@ class SoftVotingModel:
         out = self.logistic.transform(out)
         a, b, c = self.weights
         out = (out.withColumn("p_forest", class1("_prob_rf"))
-                  .withColumn("p_boosted", class1("_prob_gb"))
-                  .withColumn("p_logistic", class1("_prob_lr")))
+                  .withColumn("p_boosted", class1("_prob_gb")))
         return soft_vote(out, ["p_forest", "p_boosted", "p_logistic"], (a, b, c)).drop(
-            "_prob_rf", "_raw_rf", "_pred_rf", "_prob_gb", "_raw_gb", "_pred_gb",
-            "_prob_lr", "_raw_lr", "_pred_lr")
+            "_prob_rf", "_raw_rf", "_pred_rf", "_prob_gb", "_raw_gb", "_pred_gb")
 
 
 def soft_vote(df: DataFrame, prob_cols: list[str], weights=(1.0, 1.0, 1.0),
@@ -173,13 +154,6 @@ class SoftVotingEnsemble:
         return SoftVotingModel(f, b, lg, self.params.weights)
 
 
-def fit_many(ensemble: SoftVotingEnsemble, trains: list[DataFrame],
-             workers: int = 4) -> list[SoftVotingModel]:
-    """Fit one ensemble per training frame, several at a time as concurrent jobs."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(ensemble.fit, trains))
-
-
 def mean_importances(forest, boosted) -> list[float]:
     """Average of the two models' normalised feature importances."""
     a = forest.featureImportances.toArray()

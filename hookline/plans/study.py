@@ -159,9 +159,8 @@ def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the balanced elastic-net logistic fit on folds 1-4 (0 = intercept)."""
     train, _ = _list_folds(spark, folder)
-    m = MO.fit_logistic(MO.right_sized(train.select("label", "_fv")), MO.LOGISTIC_OPTIMUM)
-    rows = [(0, float(m.intercept))] + [(i + 1, float(c)) for i, c in
-                                        enumerate(m.coefficients.toArray())]
+    m = MO.fit_logistic(MO.right_sized(train.select("label", "_fv")))
+    rows = list(enumerate([m.intercept, *m.coefficients.tolist()]))
     return spark.createDataFrame(rows, "position int, coefficient double")
 
 
@@ -296,7 +295,7 @@ def train_evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     fit = fit_study(spark, folder)
     parts = []
     for name, part in (("validation", fit.validation), ("holdout", fit.holdout)):
-        scored = fit.model.transform(part).select("label", "score", "prediction").persist()
+        scored = materialize(fit.model.transform(part).select("label", "score", "prediction"))
         rep = ME.classification_report(scored)
         long = rep.unpivot(["class", "support"], ["precision", "recall", "f1"], "metric", "value")
         auc = ME.roc_auc(scored).select(F.lit("all").alias("class"), F.lit("roc_auc").alias("metric"),
@@ -376,6 +375,7 @@ def ensemble_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     raw = MO.with_vector(raw, "_raw", "_rv").select("label", "_rv").persist()
     forest = MO.fit_forest(raw, features="_rv")
     boosted = MO.fit_boosted(raw, features="_rv")
+    raw.unpersist()
     imp = MO.mean_importances(forest, boosted)
     table = spark.createDataFrame(list(zip(fit.selected, imp)), "feature string, importance double")
     return SE.top_by_score(table, "importance", 10)
