@@ -54,29 +54,26 @@ def text_counts(docs: DataFrame) -> DataFrame:
                          _repeated_window_words("hashes").alias("n_repeat_words"))
 
 
-def host_line_losses(docs: DataFrame, host: str, max_share: float, min_docs: int) -> DataFrame:
+def host_line_losses(docs: DataFrame, host: str, min_docs: int) -> DataFrame:
     """Characters each document has in lines, and in lines its host repeats too often.
 
     A line, stripped and lower-cased, is repeated too often if at least ``min_docs`` documents
-    of the host hold it and they are more than ``max_share`` of the host's documents. Returns
-    doc_id, text_hash, chars and lost. Every count is combined before it is shuffled, so a
-    host with a third of the corpus, or a line in all its documents, fills no single task.
+    of the host hold it, however many documents the host has. Returns doc_id, text_hash, chars
+    and lost. Every count is combined before it is shuffled, so a host with a third of the
+    corpus, or a line in all its documents, fills no single task.
     """
     lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(host).alias("host"),
                          F.explode(lines_of(F.col("text"))).alias("line"))
              .select("doc_id", "text_hash", "host", line_key(F.col("line")).alias("key")).where("key <> ''")
              .select("doc_id", "text_hash", F.xxhash64("host").alias("host"), F.length("key").alias("chars"),
                      *two_hashes(F.col("key"))))
-    sizes = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count_distinct("doc_id").alias("host_docs"))
     common = (lines.groupBy("host", "h1", "h2").agg(F.count_distinct("doc_id").alias("docs"))
-              .where(F.col("docs") >= min_docs).join(sizes, "host")
-              .where(F.col("docs") > F.col("host_docs") * max_share).select("host", "h1", "h2", F.lit(1).alias("common")))
+              .where(F.col("docs") >= min_docs).select("host", "h1", "h2", F.lit(1).alias("common")))
     return (lines.join(common, ["host", "h1", "h2"], "left").groupBy("doc_id", "text_hash")
             .agg(F.sum("chars").alias("chars"), F.sum(F.when(F.col("common") == 1, F.col("chars")).otherwise(0)).alias("lost")))
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float = 0.02, min_docs: int = 10,
-                        min_left: float = 0.5) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", min_docs: int = 10, min_left: float = 0.5) -> DataFrame:
     """Judge every document by its own counts and by what is left without its host's common lines.
 
     Returns doc_id, the counts of ``text_counts``, base_failed (under 10 words, or over a fifth
@@ -84,7 +81,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float
     kept (not base_failed and at least ``min_left`` left), one row per input row. Documents
     with a null host form a host of their own.
     """
-    losses = host_line_losses(docs, host, max_share, min_docs)
+    losses = host_line_losses(docs, host, min_docs)
     counts = text_counts(docs)
     left = F.when(F.col("chars") > 0, 1 - F.col("lost") / F.col("chars")).otherwise(1.0)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -166,6 +166,15 @@ def test_quality_counts_and_common_host_lines(spark, docs, rows):
     assert kept == {i: i % 4 != 0 for i in range(40)}
 
 
+def test_common_lines_of_a_large_host_count_as_those_of_a_small_one(spark):
+    menu = "home about contact help terms privacy news jobs press blog shop login"
+    prose = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    texts = [f"{menu}\n{prose(i)}" if i < 10 else f"{prose(i)}\nshared by nine" if i < 19 else prose(i) for i in range(800)]
+    pages = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    left = {r.doc_id: r.left_share for r in quality_rules.apply_quality_rules(pages).collect()}
+    assert all((left[i] < 1) == (i < 10) for i in range(800))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     items = spark.createDataFrame([], "item_id long, text string")
