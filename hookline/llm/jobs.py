@@ -58,7 +58,7 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document; hosts are its sources."""
-    return quality_rules.apply_quality_rules(documents(spark, folder)).drop("left_share")
+    return quality_rules.apply_quality_rules(documents(spark, folder)).drop("text", "left_share")
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

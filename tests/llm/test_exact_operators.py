@@ -175,6 +175,14 @@ def test_common_lines_of_a_large_host_count_as_those_of_a_small_one(spark):
     assert all((left[i] < 1) == (i < 10) for i in range(800))
 
 
+def test_texts_lose_the_lines_their_host_repeats(spark):
+    texts = [f"Menu one\n own {i} \n\n menu ONE\nend {i}" for i in range(12)] + ["Menu one"] * 2 + [None, "", "a\n"]
+    pages = spark.createDataFrame([(i, t, "g" if i == 13 else "h") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, source string")
+    same(quality_rules.apply_quality_rules(pages).select("doc_id", "text"),
+         [(i, f" own {i} \n\nend {i}") for i in range(12)] + [(12, ""), (13, "Menu one"), (14, None), (15, ""), (16, "a\n")])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     items = spark.createDataFrame([], "item_id long, text string")
