@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +111,8 @@ def build_example_index(docs: DataFrame, labels: DataFrame, per_label: int = 200
                         n_terms: int = 400) -> ExampleIndex:
     """Index about ``per_label`` toxic and as many other examples.
 
-    Of examples that share their smallest shingle hash, as copies do, one stays. The terms are
+    Examples with one label and the same set of word pairs, as copies have, become one with the
+    sum of their weights. The terms are
     the ``n_terms`` character runs with the highest chi-square above 30 that are commoner in
     toxic examples.
     """
@@ -120,15 +122,15 @@ def build_example_index(docs: DataFrame, labels: DataFrame, per_label: int = 200
         runs, marks = [], []
         for text in texts:
             runs.append(sorted(set().union(*map(character_runs, set(bare_words(text))))))
-            hashes = shingles(text, 2)
-            marks.append(int(hashes[0]) if len(hashes) else 0)
+            marks.append(xxhash.xxh3_64_intdigest(shingles(text, 2).tobytes()) - (1 << 63))
         return pd.DataFrame({"runs": runs, "mark": marks})
 
     sample = materialize(labelled_sample(docs, labels, "toxic", per_label)
                          .select("doc_id", "text", "toxic", "weight", described("text").alias("d"))
                          .select("doc_id", "text", "toxic", "weight", "d.*"))
-    single = sample.groupBy("mark").agg(F.min("doc_id").alias("doc_id"))
-    sample = materialize(sample.join(single, ["mark", "doc_id"]).dropDuplicates(["doc_id"]))
+    sample = materialize(sample.dropDuplicates(["doc_id"]).groupBy("mark", "toxic").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"),
+        F.min_by("runs", "doc_id").alias("runs"), F.sum("weight").alias("weight")))
     size = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     yes, no = size.get(1, 0), size.get(0, 0)
     a, b = F.col("yes"), F.col("n") - F.col("yes")
