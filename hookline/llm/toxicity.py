@@ -1,15 +1,16 @@
 """Toxicity of a text by its nearest labelled examples.
 
-Texts are TF-IDF vectors of the character runs that tell toxic examples from others. The
-examples lie in inverted lists cut into blocks; the largest weight of each term in a block
-bounds the cosine there, so most blocks are skipped and the nearest examples are still exact.
+Texts are vectors of all character runs that the examples hold, weighted by TF-IDF and by how
+unevenly a run is spread over toxic and other examples; a run of few examples counts too.
+The examples lie in inverted lists. What rare terms add to each cosine is summed directly;
+lists of frequent terms are cut into blocks, where the largest weight of each term bounds the
+rest of the cosine, so blocks are skipped and the nearest examples are still exact.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from hookline.session import materialize
 
 RUN = 5
 BLOCK = 64
+#: A term is frequent if at least one in so many examples holds it.
+FREQUENT = 16
 
 
 def character_runs(word: str) -> set[str]:
@@ -31,145 +34,186 @@ def character_runs(word: str) -> set[str]:
     return {text[i:i + RUN] for i in range(max(1, len(text) - RUN + 1))}
 
 
-def bare_words(text: str | None) -> list[str]:
-    """Lower-cased words without punctuation at their ends."""
-    return [w.strip(".,;:!?\"'()") for w in (text or "").lower().split()]
+def bare_word(word: str) -> str:
+    """A word without punctuation at its ends."""
+    return word.strip(".,;:!?\"'()")
 
 
 class TermFinder(dict):
     """Numbers of the known terms in each word met; emptied at ``limit`` words."""
 
-    limit = 500_000
+    limit = 200_000
 
     def __init__(self, terms: dict[str, int]):
         self.terms = terms
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> np.ndarray:
         if len(self) >= self.limit:
             self.clear()
-        bare = word.strip(".,;:!?\"'()")
-        found = self[word] = tuple(self.terms[r] for r in character_runs(bare) if r in self.terms)
+        found = self[word] = np.array(
+            [self.terms[r] for r in character_runs(bare_word(word)) if r in self.terms], np.int32)
         return found
 
-    def counts(self, text: str | None) -> Counter:
-        """How often each known term occurs in a text."""
-        return Counter(t for found in map(self.__getitem__, (text or "").lower().split()) if found for t in found)
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text, in order, and how often each occurs."""
+        found = [self[w] for w in (text or "").lower().split()]
+        return np.unique(np.concatenate(found or [np.empty(0, np.int32)]), return_counts=True)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors in blocks: ``lists`` (block, term, example in block)."""
+    """Labelled examples as unit vectors.
+
+    ``lists`` (block, term, example in block) holds the first, frequent terms. Of the others,
+    term ``t`` places after them has the weights ``parts[starts[t]:starts[t + 1]]`` in the
+    examples ``owners`` names there.
+    """
 
     terms: dict[str, int]
-    idf: np.ndarray
+    term_weight: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     weight: np.ndarray
     lists: np.ndarray
     prior: float
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    owners: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+    parts: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
 
     def __post_init__(self):
         self.highest = self.lists.max(2, initial=0)
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and weights of a text's unit vector."""
-        terms = np.fromiter(counts, np.int64, len(counts))
-        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[terms]
-        return terms, values / np.sqrt((values ** 2).sum())
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weights of a text's terms in its unit vector."""
+        values = (1 + np.log(counts)) * self.term_weight[terms]
+        return values / np.sqrt((values ** 2).sum())
+
+    def rare_sums(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What terms after the frequent ones add to each example's cosine (block, example)."""
+        blocks = len(self.lists)
+        size = self.starts[terms + 1] - self.starts[terms]
+        at = np.repeat(self.starts[terms] - size.cumsum() + size, size) + np.arange(size.sum())
+        sums = np.bincount(self.owners[at], np.repeat(values, size) * self.parts[at], blocks * BLOCK)
+        return sums.reshape(blocks, BLOCK)
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine above 0 (ties: the first) and their cosines."""
-        bound = self.highest[:, terms] @ values
+        frequent = terms < self.lists.shape[1]
+        sums = self.rare_sums(terms[~frequent] - self.lists.shape[1], values[~frequent])
+        terms, values = terms[frequent], values[frequent]
+        bound = self.highest[:, terms] @ values + sums.max(1, initial=0)
         places, cosines = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bound, kind="stable"):
             if bound[block] <= 0 or len(cosines) == k and bound[block] < cosines[-1]:
                 break
-            found = values @ self.lists[block, terms]
-            at = np.flatnonzero(found > 0)
+            found = values @ self.lists[block, terms] + sums[block]
+            at = np.flatnonzero(found > (0 if len(cosines) < k else np.nextafter(cosines[-1], 0)))
+            if not len(at):
+                continue
             places = np.append(places, block * BLOCK + at)
             cosines = np.append(cosines, found[at])
             best = np.lexsort((places, -cosines))[:k]
             places, cosines = places[best], cosines[best]
         return places, cosines
 
-    def score(self, counts: Counter, k: int) -> tuple[float, list[int], list[float]]:
+    def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list[int], list[float]]:
         """Calibrated chance of toxicity, and the examples and cosines it rests on.
 
         Examples vote with their squared cosine times the rows they stand for; one more vote
-        goes to the rate among examples without any known term, the only vote for such a text.
+        goes to the rate among all labelled rows, the only vote for a text without a known term.
         """
-        if not counts:
+        if not len(terms):
             return self.prior, [], []
-        places, cosines = self.nearest(*self.vector(counts), k)
+        places, cosines = self.nearest(terms, self.vector(terms, counts), k)
         votes = cosines ** 2 * self.weight[places]
-        unit = self.weight.mean() if len(self.weight) else 1.0
+        unit = self.weight.mean()
         chance = ((votes * self.toxic[places]).sum() + unit * self.prior) / (votes.sum() + unit)
         return float(chance), self.ids[places].tolist(), cosines.tolist()
 
 
-def build_example_index(docs: DataFrame, labels: DataFrame, per_label: int = 2000,
-                        n_terms: int = 400) -> ExampleIndex:
+def document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """In how many documents each term occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder, n = TermFinder(shared.value), np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                n[finder.counts(text)[0]] += 1
+        yield pd.DataFrame({"term": np.flatnonzero(n), "n": n[n > 0]})
+
+    found = docs.select("text").mapInPandas(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    n = np.zeros(len(terms), np.int64)
+    n[found["term"].to_numpy(np.int64)] = found["n"]
+    return n
+
+
+def build_example_index(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> ExampleIndex:
     """Index about ``per_label`` toxic and as many other examples.
 
     Examples with one label and the same set of word pairs, as copies have, become one with the
-    sum of their weights. The terms are
-    the ``n_terms`` character runs with the highest chi-square above 30 that are commoner in
-    toxic examples.
+    sum of their weights. The terms are all character runs of the examples. A term's weight is
+    its IDF over all of ``docs`` times the root of its chi-square between the labels, without
+    which the many words any two texts share would outweigh a single insult.
     """
 
     @F.pandas_udf("runs array<string>, mark long")
     def described(texts: pd.Series) -> pd.DataFrame:
         runs, marks = [], []
         for text in texts:
-            runs.append(sorted(set().union(*map(character_runs, set(bare_words(text))))))
+            words = set(map(bare_word, (text or "").lower().split()))
+            runs.append(sorted(set().union(*map(character_runs, words))))
             marks.append(xxhash.xxh3_64_intdigest(shingles(text, 2).tobytes()) - (1 << 63))
         return pd.DataFrame({"runs": runs, "mark": marks})
 
-    sample = materialize(labelled_sample(docs, labels, "toxic", per_label)
-                         .select("doc_id", "text", "toxic", "weight", described("text").alias("d"))
-                         .select("doc_id", "text", "toxic", "weight", "d.*"))
+    sample = labelled_sample(docs, labels, "toxic", per_label).select(
+        "doc_id", "text", "toxic", "weight", described("text").alias("d")).select("doc_id", "text", "toxic", "weight", "d.*")
     sample = materialize(sample.dropDuplicates(["doc_id"]).groupBy("mark", "toxic").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"),
         F.min_by("runs", "doc_id").alias("runs"), F.sum("weight").alias("weight")))
     size = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     yes, no = size.get(1, 0), size.get(0, 0)
-    a, b = F.col("yes"), F.col("n") - F.col("yes")
-    gap = a * (no - b) - b * (yes - a)
-    chi = gap * gap * float(yes + no) / (F.lit(float(yes * no or 1)) * (a + b) * (yes + no - a - b + 1e-9))
-    chosen = (sample.select("toxic", F.explode("runs").alias("run")).groupBy("run")
-              .agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("yes"))
-              .where((gap > 0) & (chi > 30)).orderBy(chi.desc(), "run").limit(n_terms).collect())
-    terms = {r["run"]: i for i, r in enumerate(chosen)}
-    idf = np.array([np.log((yes + no + 1) / r["n"]) for r in chosen])
+    runs = (sample.select("toxic", F.explode("runs").alias("run")).groupBy("run")
+            .agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("yes"))
+            .toPandas().sort_values(["n", "run"], ascending=[False, True]))
+    terms = {run: i for i, run in enumerate(runs["run"])}
+    n, a = runs["n"].to_numpy(float), runs["yes"].to_numpy(float)
+    b = n - a
+    chi = (a * (no - b) - b * (yes - a)) ** 2 * (yes + no) / ((yes * no or 1) * n * (yes + no - n + 1e-9))
+    idf = np.log((docs.count() + 1) / np.maximum(document_counts(docs, terms), 1))
+    term_weight = idf * np.sqrt(chi + 0.01)  # a term spread evenly still counts a little
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
-    @F.pandas_udf("array<int>")
-    def counted(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("terms array<int>, times array<long>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
         finder = TermFinder(shared.value)
-        return pd.Series([[x for pair in sorted(finder.counts(t).items()) for x in pair] for t in texts])
+        return pd.DataFrame([finder.counts(t) for t in texts], columns=["terms", "times"])
 
-    rows = sample.select("doc_id", "toxic", "weight", counted("text").alias("counts")).toPandas()
-    rows["lead"] = [tuple(c) for c in rows["counts"]]
+    rows = sample.select("doc_id", "toxic", "weight", counted("text").alias("c")).select(
+        "doc_id", "toxic", "weight", "c.*").toPandas()
+    rows["lead"] = [tuple(t[:50]) for t in rows["terms"]]  # texts with like words share a block
     rows = rows.sort_values(["lead", "doc_id"], kind="stable")
-    bare = rows["lead"].map(len) == 0
-    plain = rows[bare]
-    prior = float((plain["toxic"] * plain["weight"]).sum() / plain["weight"].sum()) if len(plain) else 0.5
-    rows = rows[~bare]
-    index = ExampleIndex(terms, idf, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy(float),
-                         rows["weight"].to_numpy(float),
-                         np.zeros((-(-len(rows) // BLOCK), len(terms), BLOCK), np.float32), prior)
-    for i, pairs in enumerate(rows["lead"]):
-        own, values = index.vector(Counter(dict(zip(pairs[::2], pairs[1::2]))))
-        index.lists[i // BLOCK, own, i % BLOCK] = values
-    index.__post_init__()
-    return index
+    weight, toxic = rows["weight"].to_numpy(float), rows["toxic"].to_numpy(float)
+    prior = float((toxic * weight).sum() / weight.sum()) if len(rows) else 0.5
+    frequent = int((n * FREQUENT >= len(rows)).sum())
+    lists = np.zeros((-(-len(rows) // BLOCK), frequent, BLOCK), np.float32)
+    index = ExampleIndex(terms, term_weight, rows["doc_id"].to_numpy(), toxic, weight, lists, prior)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(t) for t in rows["terms"]])
+    term = np.concatenate([np.empty(0, np.int64), *rows["terms"]]).astype(np.int64)
+    value = np.concatenate([np.empty(0, np.float32), *(
+        index.vector(t, c).astype(np.float32) for t, c in zip(rows["terms"], rows["times"]))])
+    often = term < frequent
+    lists[owner[often] // BLOCK, term[often], owner[often] % BLOCK] = value[often]
+    order = np.flatnonzero(~often)[np.argsort(term[~often], kind="stable")]
+    starts = np.searchsorted(term[order], np.arange(frequent, len(terms) + 1))
+    return ExampleIndex(terms, term_weight, index.ids, toxic, weight, lists, prior, starts, owner[order], value[order])
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFrame:
     """Score every whole text: doc_id, ``score`` (0 to 1), and the evidence: ``examples``
     (doc_ids of the nearest examples) and their ``cosines``, one row per input row.
 
-    A text with none of the index's terms, as an empty or null one, gets the rate of such examples.
+    A text with none of the index's terms, as an empty or null one, gets the rate of toxic labels.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -178,7 +222,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFra
         known = shared.value
         finder = TermFinder(known.terms)
         for texts in batches:
-            yield pd.DataFrame([known.score(finder.counts(t), k) for t in texts],
+            yield pd.DataFrame([known.score(*finder.counts(t), k) for t in texts],
                                columns=["score", "examples", "cosines"])
 
     return docs.select("doc_id", scored("text").alias("r")).select("doc_id", "r.*")
