@@ -13,8 +13,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Twelve or more letters, digits and signs of keys and tokens in a row, a digit among them.
-CANDIDATE = r"(?<![\w+/.-])(?=[A-Za-z_+/.-]*+[0-9])[\w+/.-]{12,}+={0,2}"
+#: What stands before a value assigned to a name like password, api_token or "secret-key".
+_NAMED = r"(?i:passw(?:or)?d|passphrase|pwd|token|secret|key)[\w-]{0,16}[\"']?\s{0,4}[=:]{1,2}>?\s{0,4}"
+#: A value assigned to such a name, whatever its length and characters (to the closing quote, or
+#: else to white space); keys of known formats; and twelve or more letters, digits and signs of
+#: keys and tokens in a row, a digit among them.
+CANDIDATE = (
+    rf"(?<=\")(?<={_NAMED}\")[^\"\n]++|(?<=')(?<={_NAMED}')[^'\n]++"
+    rf"|(?<=[=:>\s])(?<={_NAMED})(?![=:>\s\"'])\S*[^\s,;)}}\]]"
+    r"|(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|AIza[\w-]{35}|gh[opsur]_[A-Za-z0-9]{36,}+"
+    r"|glpat-[\w-]{20,}+|xox[abeoprs]-[\w-]{10,}+|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+)"
+    r"|(?<![\w+/.-])(?=[A-Za-z_+/.-]*+[0-9])[\w+/.-]{12,}+={0,2}")
 #: Characters of context looked at on either side.
 AROUND = 48
 
