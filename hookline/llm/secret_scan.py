@@ -36,16 +36,23 @@ def _share(text: str, pattern: str) -> Column:
 
 
 def find_candidates(docs: DataFrame, path: str) -> DataFrame:
-    """One row for each document and distinct candidate string.
+    """One row for each place of a document that holds a candidate string.
 
     Returns doc_id, path, finding_id (SHA-256 of the candidate), ``found`` (the candidate),
-    ``at`` (characters before its first occurrence), ``before`` and ``after`` (the text around
-    it there). Texts without a candidate, as null and empty ones, give no row.
+    ``at`` (characters before it), ``before`` and ``after`` (the text around it). Texts without
+    a candidate, as null and empty ones, give no row.
     """
+    # the pieces between the candidates tell where each of them starts
+    pairs = F.arrays_zip(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
+                         F.split("text", CANDIDATE, -1).alias("gap"))
+    start = F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<struct<found: string, at: int>>)").alias("all"))
+    placed = F.aggregate(pairs, start, lambda a, p: F.struct(
+        (a["end"] + F.length(p["gap"]) + F.coalesce(F.length(p["found"]), F.lit(0))).alias("end"),
+        F.concat(a["all"], F.array(F.struct(p["found"].alias("found"), (a["end"] + F.length(p["gap"])).alias("at")))).alias("all")),
+        lambda a: F.filter(a["all"], lambda x: x["found"].isNotNull()))
     return (docs.where(F.col("text").rlike(CANDIDATE))
-            .select("doc_id", F.col(path).alias("path"), "text",
-                    F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("found"))
-            .withColumn("at", F.expr("instr(text, found) - 1"))
+            .select("doc_id", F.col(path).alias("path"), "text", F.explode(placed).alias("place"))
+            .select("doc_id", "path", "text", "place.*")
             .select("doc_id", "path", F.sha2("found", 256).alias("finding_id"), "found", "at",
                     F.expr(f"substring(text, greatest(at + 1 - {AROUND}, 1), least(at, {AROUND}))").alias("before"),
                     F.expr(f"substring(text, at + 1 + length(found), {AROUND})").alias("after")))
