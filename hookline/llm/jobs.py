@@ -16,6 +16,7 @@ from hookline.llm import (
     passages,
     quality_model,
     quality_rules,
+    top_k,
     toxicity,
 )
 from hookline.llm.samples import fold
@@ -91,3 +92,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     index = toxicity.build_example_index(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs, index).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def search_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors most like each twentieth one, by the inner product of their parts in 64ths."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings")).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return top_k.find_top_k(vectors, vectors.where(F.col("id") % 20 == 0), 20)
