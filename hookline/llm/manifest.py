@@ -31,11 +31,12 @@ SIZE = 64
 class Manifest(NamedTuple):
     """``leaves``: id, tree (the group), place and leaf digest of every row. ``trees``: the logs
     of the groups' trees, lowest tier first. ``groups``: tree, its place among the groups and
-    its root. ``top``: the logs of the tree over the groups."""
+    its root. ``top``: the logs of the tree over the groups. ``root``: the digest of all (null without rows)."""
     leaves: DataFrame
     trees: list[DataFrame]
     groups: DataFrame
     top: list[DataFrame]
+    root: str | None
 
 
 def row_digest(columns: list[str]) -> Column:
@@ -146,8 +147,9 @@ def build_manifest(rows: DataFrame, columns: list[str], id_column: str, group: s
     trees = _tiers(leaves)
     groups = materialize(ranked(trees[-1].select("tree", "root"), [F.col("tree")]).select(
         "tree", (F.col("_rank") - 1).alias("place"), F.col("root")))
-    return Manifest(leaves, trees, groups, _tiers(groups.select(
-        F.lit("").alias("tree"), "place", F.col("root").alias("node"))))
+    top = _tiers(groups.select(F.lit("").alias("tree"), "place", F.col("root").alias("node")))
+    last = top[-1].select("root").first()
+    return Manifest(leaves, trees, groups, top, last and last["root"])
 
 
 def _descend(tiers: list[DataFrame], above: DataFrame) -> DataFrame:
@@ -158,9 +160,9 @@ def _descend(tiers: list[DataFrame], above: DataFrame) -> DataFrame:
                           for b, n, text, up in zip(block, leaves, log, proof)], dtype=object)
 
     for tier in reversed(tiers):
-        above = tier.join(above.withColumnRenamed("place", "block"), ["tree", "block"]).select(
+        above = materialize(tier.join(above.withColumnRenamed("place", "block"), ["tree", "block"]).select(
             "tree", F.posexplode(proofs("block", "leaves", "log", "proof")).alias("at", "proof"), "block").select(
-            "tree", (F.shiftleft("block", BLOCK_HEIGHT) + F.col("at")).alias("place"), "proof")
+            "tree", (F.shiftleft("block", BLOCK_HEIGHT) + F.col("at")).alias("place"), "proof"))
     return above
 
 
@@ -198,11 +200,11 @@ def verify_rows(manifest: Manifest, rows: DataFrame, columns: list[str], id_colu
 
     spark = rows.sparkSession
     top = _descend(manifest.top, spark.createDataFrame([("", 0, "")], "tree string, place long, proof string"))
-    root = manifest.top[-1].select("root")
-    groups = manifest.groups.withColumnRenamed("root", "subroot").join(top.select("place", "proof"), "place").join(F.broadcast(root))
+    groups = manifest.groups.withColumnRenamed("root", "subroot").join(top.select("place", "proof"), "place")
     above = _descend(manifest.trees[1:], groups.select("tree", F.lit(0).cast("long").alias("place"), "proof"))
     blocks = (manifest.trees[0].drop("root").join(above.withColumnRenamed("place", "block"), ["tree", "block"])
-              .join(groups.select("tree", "subroot", "root"), "tree").join(held, ["tree", "block"]))
+              .join(groups.select("tree", "subroot"), "tree").join(held, ["tree", "block"])
+              .withColumn("root", F.lit(manifest.root)))
     found = blocks.mapInArrow(_checked, "id long, leaf string, subroot string, root string, proof string, folded_root string")
     return found.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
