@@ -225,10 +225,10 @@ _FOUND_DDL = (
     "audit: string, repaired_sha256: string>")
 
 
-def _cut(rows: Iterator[dict]) -> Iterator[list[dict]]:
+def _cut(rows: Iterator[dict], most: int) -> Iterator[list[dict]]:
     piece, size = [], 0
     for row in rows:
-        if len(piece) == PIECE_TURNS or size > PIECE_BYTES:
+        if len(piece) == most or size > PIECE_BYTES:
             yield piece
             piece, size = [], 0
         piece.append(row)
@@ -248,7 +248,7 @@ def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """Turns in order become pieces. A conversation that surely lies in this partition as a whole,
     in one piece, is repaired at once."""
     def found() -> Iterator[dict]:
@@ -257,7 +257,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nth, (conversation, own) in enumerate(groupby(rows, lambda row: row["conv_id"])):
             if held:  # another conversation follows, so this one has ended
                 yield repaired(held) if nth > 1 and held["piece_no"] == 0 else held
-            for piece_no, turns in enumerate(_cut(own)):
+            for piece_no, turns in enumerate(_cut(own, most)):
                 if piece_no:
                     yield held
                 starts = [START] if nth and not piece_no else list(NEXT)
@@ -317,7 +317,7 @@ def with_faults(turns: DataFrame) -> DataFrame:
     return again.drop("key", "first", "near").unionByName(rows.where("not near").drop("near"))
 
 
-def repair_conversations(turns: DataFrame) -> DataFrame:
+def repair_conversations(turns: DataFrame, piece_turns: int = PIECE_TURNS) -> DataFrame:
     """Find the cheapest repair of every conversation.
 
     ``turns`` has conv_id (whole numbers), turn, role and text; other columns are ignored. A null
@@ -325,13 +325,15 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     Edits: Keep, Rerole to user or assistant, Delete, Insert of an empty turn. Returns per conv_id
     (null is one as well): gaps in the numbers, blank, duplicate and truncated turns, illegal
     neighbours, the cost, ``audit`` (initials of the edits; the first in ASCII of equally cheap
-    ones) and repaired_sha256 (of ``role:text``, joined by newlines).
+    ones) and repaired_sha256 (of ``role:text``, joined by newlines). ``piece_turns`` limits what a
+    task searches in one go, not the result.
     """
     order = ["conv_id", "turn", "role", F.left("text", F.lit(100)), "h1", "h2", "id"]
     rows = with_faults(turns).repartitionByRange(*order).sortWithinPartitions(*order)
     goes = F.col("fault").isin(BLANK, DUPLICATE)
     pieces = rows.select("conv_id", "turn", "role", "fault", F.spark_partition_id().alias("part"),
-                         F.when(~goes, F.col("text").cast("binary")).alias("text")).mapInArrow(_pieces, _FOUND_DDL)
+                         F.when(~goes, F.col("text").cast("binary")).alias("text")).mapInArrow(
+                             lambda batches: _pieces(batches, piece_turns), _FOUND_DDL)
     order = ["conv_id", "part", "piece_no"]
     result = ", ".join([*[f"{c} long" for c in _COUNTS], "audit string", "repaired_sha256 string"])
     return pieces.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(_joined, f"conv_id long, {result}")

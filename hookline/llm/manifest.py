@@ -51,11 +51,6 @@ def joined(*digests: str) -> str:
     return hashlib.sha256("".join(digests).encode()).hexdigest()
 
 
-def height_of(block: int, leaves: int) -> int:
-    """Levels above the leaves of a block; only a tree's single block may be lower than the others."""
-    return BLOCK_HEIGHT if block else (leaves - 1).bit_length()
-
-
 def postorder_log(leaves: list[str], height: int) -> list[str]:
     """All nodes over ``leaves`` in the order in which they are completed; the root comes last."""
     log, waiting = [], {}
@@ -112,21 +107,24 @@ def fold(leaf: str, proof: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def _log(blocks: pd.Series, leaves: pd.Series) -> pd.Series:
+def _log(leaves: pd.Series, heights: pd.Series) -> pd.Series:
     cut = ([text[i:i + SIZE] for i in range(0, len(text), SIZE)] for text in leaves)
-    return pd.Series(["".join(postorder_log(own, height_of(block, len(own)))) for block, own in zip(blocks, cut)],
-                     dtype=object)
+    return pd.Series(["".join(postorder_log(own, height)) for own, height in zip(cut, heights)], dtype=object)
 
 
 def _tiers(nodes: DataFrame) -> list[DataFrame]:
     """Logs over ``nodes`` (tree, place, node), then over the roots of their blocks, until every
-    tree has one block. Columns: tree, block, leaves (how many), log and its last node, ``root``."""
+    tree has one block. Columns: tree, block, leaves (how many), height, log and its last node, ``root``.
+
+    Only a tree's single block may be lower than the others."""
+    low = F.when(F.col("leaves") == 1, 0).otherwise(F.length(F.bin(F.col("leaves") - 1)))
     tiers = []
     while True:
         block = F.shiftright("place", BLOCK_HEIGHT).alias("block")
         own = F.transform(F.array_sort(F.collect_list(F.struct("place", "node"))), lambda x: x["node"])
         logs = (nodes.groupBy("tree", block).agg(F.count("*").cast("int").alias("leaves"), F.array_join(own, "").alias("own"))
-                .select("tree", "block", "leaves", _log("block", "own").alias("log")))
+                .withColumn("height", F.when(F.col("block") > 0, BLOCK_HEIGHT).otherwise(low))
+                .select("tree", "block", "leaves", "height", _log("own", "height").alias("log")))
         tiers.append(materialize(logs.withColumn("root", F.expr(f"right(log, {SIZE})"))))
         if tiers[-1].where("block > 0").isEmpty():
             return tiers
@@ -155,13 +153,12 @@ def build_manifest(rows: DataFrame, columns: list[str], id_column: str, group: s
 def _descend(tiers: list[DataFrame], above: DataFrame) -> DataFrame:
     """Proofs of the leaves below ``tiers`` (tree, place, proof) from those of the blocks above."""
     @F.pandas_udf("array<string>")
-    def proofs(block: pd.Series, leaves: pd.Series, log: pd.Series, proof: pd.Series) -> pd.Series:
-        return pd.Series([proofs_of_block(text, n, height_of(b, n), up)
-                          for b, n, text, up in zip(block, leaves, log, proof)], dtype=object)
+    def proofs(log: pd.Series, leaves: pd.Series, height: pd.Series, proof: pd.Series) -> pd.Series:
+        return pd.Series(list(map(proofs_of_block, log, leaves, height, proof)), dtype=object)
 
     for tier in reversed(tiers):
         above = materialize(tier.join(above.withColumnRenamed("place", "block"), ["tree", "block"]).select(
-            "tree", F.posexplode(proofs("block", "leaves", "log", "proof")).alias("at", "proof"), "block").select(
+            "tree", F.posexplode(proofs("log", "leaves", "height", "proof")).alias("at", "proof"), "block").select(
             "tree", (F.shiftleft("block", BLOCK_HEIGHT) + F.col("at")).alias("place"), "proof"))
     return above
 
@@ -169,7 +166,7 @@ def _descend(tiers: list[DataFrame], above: DataFrame) -> DataFrame:
 def _checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            proofs = proofs_of_block(row["log"], row["leaves"], height_of(row["block"], row["leaves"]), row["proof"])
+            proofs = proofs_of_block(row["log"], row["leaves"], row["height"], row["proof"])
             rows = [own | {"subroot": row["subroot"], "root": row["root"], "proof": proof,
                            "folded_root": own["now"] and fold(own["now"], proof)}
                     for own, proof in zip(row["own"], proofs)]
