@@ -39,12 +39,11 @@ def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
 
     Iterative learners run one distributed job per iteration; a small training set
     spread over many partitions pays task overhead on every one of them, while a
-    large one keeps its parallelism."""
-    n = df.count()
-    want = max(1, -(-n // rows_per_partition))
-    have = df.rdd.getNumPartitions()
-    sized = df.coalesce(want) if want < have else df
-    return sized.persist()
+    large one keeps its parallelism. Rows are placed and ordered by their content, on which
+    the learners' random draws depend, and not by where they came from."""
+    want = max(1, -(-df.count() // rows_per_partition))
+    content = F.xxhash64(*df.columns)
+    return df.repartition(want, content).sortWithinPartitions(content).persist()
 
 
 def with_vector(df: DataFrame, array_col: str = "features", out: str = "_fv") -> DataFrame:

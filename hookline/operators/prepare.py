@@ -29,10 +29,12 @@ def enrich(features: DataFrame, attributes: DataFrame, left_key: str = "url",
 
     Keys match exactly, and a null key matches only a null key; duplicate right keys
     multiply rows and a left row without a match keeps null attributes. The right key
-    column is dropped. With ``small_left`` (a features table of bounded size, such as
+    column is dropped, and so are right columns whose name the left side has (such as a
+    second label). With ``small_left`` (a features table of bounded size, such as
     a sample) its keys are broadcast first, so only matching attribute rows are shuffled.
     """
-    right = attributes.withColumnRenamed(right_key, "_rk")
+    taken = [c for c in attributes.columns if c != right_key and c in features.columns]
+    right = attributes.drop(*taken).withColumnRenamed(right_key, "_rk")
     if small_left:
         keys = features.select(F.col(left_key).alias("_lk")).distinct()
         right = right.join(F.broadcast(keys), F.col("_rk").eqNullSafe(F.col("_lk")), "left_semi")
@@ -66,8 +68,14 @@ def fill_categorical(df: DataFrame, columns: list[str], value: str = "Unknown")
 
 
 def column_means(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Whole-frame mean of each column (one aggregate row)."""
-    row = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
+    """Whole-frame mean of each column (one aggregate row).
+
+    A mean lies within the column's range, so that of equal values is that value exactly."""
+    def mean(c: str) -> F.Column:
+        x = F.col(c).cast("double")
+        return F.greatest(F.least(F.avg(x), F.max(x)), F.min(x)).alias(c)
+
+    row = df.agg(*map(mean, columns)).first()
     return {c: row[c] for c in columns}
 
 

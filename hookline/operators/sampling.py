@@ -108,7 +108,8 @@ def stratified_split(df: DataFrame, holdout: float = 0.2, validation: float = 0.
 
     The hold-out takes ``ceil(holdout * N)`` rows shared among classes by largest
     remainder; validation takes ``ceil(validation * rest)`` of the remaining rows the
-    same way; the rest is train. Within a class, rows are taken in seeded hash order.
+    same way; the rest is train. Within a class, rows are taken in seeded hash order; rows
+    that share a key follow a hash of their content.
     """
     counts = class_counts(df, label)
     n = sum(counts.values())
@@ -121,7 +122,7 @@ def stratified_split(df: DataFrame, holdout: float = 0.2, validation: float = 0.
         [(int(c), int(hold.get(c, 0)), int(hold.get(c, 0) + val.get(c, 0))) for c in counts],
         f"{label} int, _h1 long, _h2 long")
     h = df.withColumn("_h", seeded_key(seed, "split", F.col(key)))
-    r = ranked(h, [F.col("_h"), F.col(key)], by=[label]).join(F.broadcast(bounds), label)
+    r = ranked(h, [F.col("_h"), F.col(key), F.xxhash64(*df.columns)], by=[label]).join(F.broadcast(bounds), label)
     s = (F.when(F.col("_rank") <= F.col("_h1"), F.lit("holdout"))
           .when(F.col("_rank") <= F.col("_h2"), F.lit("validation"))
           .otherwise(F.lit("train")))

@@ -14,6 +14,8 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hookline.operators.prepare import column_means
+
 
 def correlation_pairs(df: DataFrame, columns: list[str]) -> list[tuple[str, str, float | None]]:
     """Absolute Pearson r for every pair (a before b); None for a constant column."""
@@ -110,14 +112,10 @@ def top_by_score(scores: DataFrame, score: str, k: int = 10, name: str = "featur
 def scaling_stats(fit: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float]]:
     """Mean and population standard deviation per column of the fitting rows
     (a zero deviation is replaced by 1)."""
-    row = fit.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)],
-                  *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{i}")
+    means = column_means(fit, columns)
+    row = fit.agg(*[F.when(F.min(F.col(c)) < F.max(F.col(c)), F.stddev_pop(F.col(c).cast("double"))).alias(f"s_{i}")
                     for i, c in enumerate(columns)]).first()
-    out = {}
-    for i, c in enumerate(columns):
-        s = row[f"s_{i}"]
-        out[c] = (row[f"m_{i}"], 1.0 if (s is None or s == 0) else s)
-    return out
+    return {c: (means[c], row[f"s_{i}"] or 1.0) for i, c in enumerate(columns)}
 
 
 def standardize(df: DataFrame, stats: dict, suffix: str = "") -> DataFrame:
@@ -137,8 +135,3 @@ def stack_features(df: DataFrame, selected: list[str], stats: dict,
     z = [(F.col(c).cast("double") - F.lit(stats[c][0])) / F.lit(stats[c][1]) for c in selected]
     return df.withColumn(out_col, F.array(*raw, *z))
 
-
-def array_to_vector_col(col: str, out: str):
-    from pyspark.ml.functions import array_to_vector
-    return array_to_vector(F.col(col)).alias(out)
-

@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from hookline.operators import many_fits as MF
 from hookline.operators import metrics as ME
 from hookline.operators import models as MO
 from hookline.operators import prepare as PR
@@ -23,7 +25,9 @@ from hookline.operators.ordering import ranked
 from hookline.operators.pages import latest_page_per_url, page_features
 from hookline.schema import (
     ATTRIBUTE_NAMES,
+    ATTRIBUTES,
     FEATURE_NAMES,
+    FEATURES,
     NUMERIC_ATTRIBUTES,
     SUSPECT_ATTRIBUTES,
 )
@@ -235,8 +239,9 @@ def enrich_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Kind (text or numeric) of each training-table feature column, in order."""
-    t = training_rows(spark, folder).select("URL", "label", *FEATURE_NAMES, *ATTRIBUTE_NAMES)
-    return PR.column_kinds_frame(spark, t, exclude=("URL", "label"))
+    types = {**dict(FEATURES), **dict(ATTRIBUTES)}
+    table = spark.createDataFrame([], T.StructType([T.StructField(c, types[c]) for c in types]))
+    return PR.column_kinds_frame(spark, table)
 
 
 def design_matrix(table: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -262,40 +267,63 @@ def prepare_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @dataclass
-class StudyFit:
-    train: DataFrame
-    validation: DataFrame
-    holdout: DataFrame
+class StudyInput:
+    """Design rows with their ``split``, the chosen features and what scales them."""
+    rows: DataFrame
     selected: list[str]
+    scaling: dict[str, tuple[float, float]]
+
+    def part(self, split: str) -> DataFrame:
+        return self.rows.where(F.col("split") == split)
+
+
+@dataclass
+class StudyFit(StudyInput):
+    """The study's input with the ensemble fitted on its train split."""
     model: MO.SoftVotingModel
 
+    def scored(self, split: str) -> DataFrame:
+        return self.model.transform(self.part(split))
+
+
+def split_design(table: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The design matrix of ``table`` with each row's split, and the names of its features."""
+    df, features = design_matrix(table)
+    return materialize(SA.stratified_split(df.select("record_id", "label", *features), seed=SEED)), features
+
+
+def choose_features(split: DataFrame, candidates: list[str]) -> StudyInput:
+    """Prune correlated ``candidates`` on all rows, then choose 20 and fit their scaling on train rows.
+
+    ``features`` holds the chosen values, then the same scaled; ``_fv`` is the vector of both."""
+    pairs = SE.feature_correlations(split.sparkSession, split, candidates)
+    kept = SE.kept_columns(SE.prune_correlated(pairs, candidates, 0.8))
+    train = split.where("split = 'train'")
+    selected = [r["feature"] for r in SE.select_k_best(SE.anova_f(train, kept), 20).collect()]
+    scaling = SE.scaling_stats(train, selected)
+    stacked = MO.with_vector(SE.stack_features(split, selected, scaling))
+    return StudyInput(stacked.select("record_id", "label", "split", "features", "_fv", *selected), selected, scaling)
+
+
+def fit_split(split: DataFrame, candidates: list[str], params: MO.EnsembleParams = MO.EnsembleParams()) -> StudyFit:
+    """Choose features among ``candidates`` and fit the ensemble on the train rows."""
+    found = choose_features(split, candidates)
+    model = MO.SoftVotingEnsemble(params).fit(found.part("train"))
+    return StudyFit(found.rows, found.selected, found.scaling, model)
+
 
 def fit_study(spark: SparkSession, folder: str,
               params: MO.EnsembleParams = MO.EnsembleParams()) -> StudyFit:
     """Stage four up to the fitted ensemble: prepare and prune on all rows, split,
     select 20 and scale on train, stack and fit the three models on train."""
-    table = training_rows(spark, folder)
-    df, feats = design_matrix(table)
-    df = materialize(df)
-    pairs = SE.feature_correlations(spark, df, feats)
-    kept = SE.kept_columns(SE.prune_correlated(pairs, feats, 0.8))
-    split = materialize(SA.stratified_split(df.select("record_id", "label", *kept), seed=SEED))
-    train = split.where("split = 'train'")
-    selected = [r["feature"] for r in SE.select_k_best(SE.anova_f(train, kept), 20).collect()]
-    stats = SE.scaling_stats(train, selected)
-    stacked = MO.with_vector(SE.stack_features(split, selected, stats))
-    stacked = stacked.select("record_id", "label", "split", "features", "_fv", *selected)
-    model = MO.SoftVotingEnsemble(params).fit(stacked.where("split = 'train'"))
-    return StudyFit(stacked.where("split = 'train'"), stacked.where("split = 'validation'"),
-                    stacked.where("split = 'holdout'"), selected, model)
+    return fit_split(*split_design(training_rows(spark, folder)), params)
 
 
-def train_evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation and hold-out report rows and ROC AUC of the fitted ensemble."""
-    fit = fit_study(spark, folder)
+def evaluate(fit: StudyFit) -> DataFrame:
+    """Report rows and ROC AUC of a fitted study on its validation and hold-out rows."""
     parts = []
-    for name, part in (("validation", fit.validation), ("holdout", fit.holdout)):
-        scored = materialize(fit.model.transform(part).select("label", "score", "prediction"))
+    for name in ("validation", "holdout"):
+        scored = materialize(fit.scored(name).select("label", "score", "prediction"))
         rep = ME.classification_report(scored)
         long = rep.unpivot(["class", "support"], ["precision", "recall", "f1"], "metric", "value")
         auc = ME.roc_auc(scored).select(F.lit("all").alias("class"), F.lit("roc_auc").alias("metric"),
@@ -307,71 +335,86 @@ def train_evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
         ~((F.col("class") == "accuracy") & F.col("metric").isin("precision", "recall")))
 
 
+def train_evaluate_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation and hold-out report rows and ROC AUC of the fitted ensemble."""
+    return evaluate(fit_study(spark, folder))
+
+
+def feature_source_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and ROC AUC of the study from extracted page features, from listed attributes
+    and from both, to see what crawling adds. All three share the rows and their splits."""
+    split, features = split_design(training_rows(spark, folder))
+    sources = {"extracted": FEATURE_NAMES, "listed": [c for c in features if c not in FEATURE_NAMES], "both": features}
+
+    def judged(source: str) -> DataFrame:
+        fit = fit_split(split, sources[source])
+        metrics = evaluate(fit).groupBy("split").agg(
+            F.max("support").alias("rows"), F.max(F.when(F.col("class") == "accuracy", F.col("value"))).alias("accuracy"),
+            F.max(F.when(F.col("metric") == "roc_auc", F.col("value"))).alias("roc_auc"))
+        return metrics.select(F.lit(source).alias("source"), "split", F.lit(len(fit.selected)).alias("features"),
+                              "rows", "accuracy", "roc_auc")
+
+    with ThreadPoolExecutor(len(sources)) as pool:
+        extracted, listed, both = pool.map(judged, sources)
+    return extracted.unionByName(listed).unionByName(both)
+
+
 def ensemble_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the fitted ensemble and its members for every validation and hold-out row,
     to choose thresholds and check calibration."""
     fit = fit_study(spark, folder)
-    return fit.model.transform(fit.validation.unionByName(fit.holdout)).select(
+    return fit.model.transform(fit.rows.where("split <> 'train'")).select(
         "record_id", "split", "label", "p_forest", "p_boosted", "p_logistic", "score", "prediction")
 
 
 def ensemble_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve points of the fitted ensemble on the hold-out split."""
     fit = fit_study(spark, folder)
-    return ME.roc_curve(fit.model.transform(fit.holdout).select("label", "score"))
+    return ME.roc_curve(fit.scored("holdout").select("label", "score"))
 
 
 LEARNING_FRACTIONS = [0.1, 0.325, 0.55, 0.775, 1.0]
 
 
 def ensemble_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-fold learning curve of the ensemble on the stacked train split."""
-    fit = fit_study(spark, folder)
-    train = materialize(SA.stratified_folds(fit.train.select("record_id", "label", "_fv")))
-    counts = {r["fold"]: r["n"] for r in train.groupBy("fold").agg(F.count(F.lit(1)).alias("n"))
-              .collect()}
-    m = sum(counts.values()) - counts.get(0, 0)
-    sizes = sorted({int(f * m) for f in LEARNING_FRACTIONS})
-    jobs = []
+    """Five-fold learning curve of the ensemble on the train split: mean ROC AUC on the rows
+    learned from and on the fold left out, for five training sizes.
+
+    All 25 ensembles are fitted at once. Features and scaling stay those of the whole split."""
+    study = choose_features(*split_design(training_rows(spark, folder)))
+    train = study.part("train").select("record_id", "label", F.slice("features", 1, len(study.selected)).alias("features"))
+    folds = SA.stratified_folds(train)
     for fold in range(5):
-        others = ranked(train.where(F.col("fold") != fold), [F.col("record_id")], rank_col="_pos")
-        held = train.where(F.col("fold") == fold)
-        for size in sizes:
-            jobs.append((size, others.where(F.col("_pos") <= size), held))
-    ensemble = MO.SoftVotingEnsemble()
-
-    def scored_run(i: int) -> DataFrame:
-        # fit, score the run's training rows and held fold, and keep only the small
-        # (label, score) result so the fitted models can be released
-        size, part, held = jobs[i]
-        model = ensemble.fit(part)
-        out = None
-        for kind, rows in (("train", part), ("val", held)):
-            s = model.transform(rows).select(
-                F.lit(i).alias("run"), F.lit(size).cast("bigint").alias("train_size"),
-                F.lit(kind).alias("kind"), "label", "score")
-            out = s if out is None else out.unionByName(s)
-        return materialize(out)
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        runs = list(pool.map(scored_run, range(len(jobs))))
-    scored = runs[0]
-    for r in runs[1:]:
-        scored = scored.unionByName(r)
-    # all fifty AUCs in one grouped job
-    aucs = ME.roc_auc(scored, by=["run", "train_size", "kind"])
-    res = aucs.groupBy("run", "train_size").agg(
-        F.max(F.when(F.col("kind") == "train", F.col("auc"))).alias("train_auc"),
-        F.max(F.when(F.col("kind") == "val", F.col("auc"))).alias("val_auc"))
-    return res.groupBy("train_size").agg(F.avg("train_auc").alias("train_auc"),
-                                         F.avg("val_auc").alias("val_auc"))
+        folds = folds.withColumn(f"in_{fold}", (F.col("fold") == fold).cast("int"))
+    # a row's place among the rows outside fold f is its rank less the rows of f before it
+    placed = materialize(ranked(folds, [F.col("record_id"), F.xxhash64("features")], sums=[f"in_{f}" for f in range(5)], rank_col="rank"))
+    others = placed.where("fold <> 0").count()
+    sizes = sorted({int(share * others) for share in LEARNING_FRACTIONS} - {0})
+    runs = [(fold, size) for fold in range(5) for size in sizes]
+    learns = [F.when((F.col("fold") != fold) & (F.col("rank") - F.col(f"cum_in_{fold}") <= size), F.lit(i))
+              for i, (fold, size) in enumerate(runs)]
+    held = [F.when(F.col("fold") == fold, F.lit(i)) for i, (fold, _) in enumerate(runs)]
+    rows = placed.select("record_id", "label", "features", F.array_compact(F.array(*learns)).alias("fits"),
+                         F.array_compact(F.array(*held)).alias("held"))
+
+    means, deviations = zip(*[study.scaling[c] for c in study.selected])
+    one = MF.TrainingSet(list(range(len(study.selected))), list(means), list(deviations))
+    models = MF.fit_many(rows, [one] * len(runs))
+    scored = None
+    for kind, column in (("train", "fits"), ("val", "held")):
+        part = models.score(rows.select("label", "features", column), "features", column).withColumn("kind", F.lit(kind))
+        scored = part if scored is None else scored.unionByName(part)
+    aucs = ME.roc_auc(scored, by=["fit", "kind"])
+    size_of = F.element_at(F.array(*[F.lit(size).cast("long") for _, size in runs]), F.col("fit") + 1)
+    return aucs.groupBy(size_of.alias("train_size")).agg(
+        *[F.avg(F.when(F.col("kind") == kind, F.col("auc"))).alias(f"{kind}_auc") for kind in ("train", "val")])
 
 
 def ensemble_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten selected features by the mean importance of a forest and a boosted
     model refitted on the raw selected columns of the train split."""
     fit = fit_study(spark, folder)
-    raw = fit.train.withColumn("_raw", F.slice("features", 1, len(fit.selected)))
+    raw = fit.part("train").withColumn("_raw", F.slice("features", 1, len(fit.selected)))
     raw = MO.with_vector(raw, "_raw", "_rv").select("label", "_rv").persist()
     forest = MO.fit_forest(raw, features="_rv")
     boosted = MO.fit_boosted(raw, features="_rv")
