@@ -106,13 +106,16 @@ def value_codes(df: DataFrame, column: str) -> DataFrame:
     return r.select("_v", (F.col("_rank") - 1).alias("_code"))
 
 
-def label_encode(df: DataFrame, columns: list[str]) -> DataFrame:
+def label_encode(df: DataFrame, columns: list[str], codes: dict[str, DataFrame] | None = None) -> DataFrame:
     """Replace each text column by the rank of its value among the column's sorted
-    distinct values (Spark string order is code point order). Nulls stay null."""
+    distinct values (Spark string order is code point order). Nulls stay null.
+
+    Pass ``codes`` (``value_codes`` by column) to apply ranks fitted elsewhere; a value
+    they lack becomes null."""
     out = df
     for c in columns:
-        codes = value_codes(df, c)
-        out = (out.join(codes, out[c] == codes["_v"], "left")
+        own = codes[c] if codes else value_codes(df, c)
+        out = (out.join(own, out[c] == own["_v"], "left")
                   .withColumn(c, F.col("_code").cast("bigint"))
                   .drop("_v", "_code"))
     return out.select(*df.columns)

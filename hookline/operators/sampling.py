@@ -155,3 +155,18 @@ def stratified_folds(df: DataFrame, k: int = 5, key: str = "record_id", label: s
         cond = (F.col(label) == c) & (F.col("_rank") > lo) & (F.col("_rank") <= hi)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return r.withColumn(fold, expr.cast("int")).drop("_rank")
+
+
+def disjoint_folds(df: DataFrame, group: str, k: int = 5, fold: str = "fold") -> DataFrame:
+    """Add ``fold`` in 0..k-1 so that no value of ``group`` is in two folds; null is a value too.
+
+    Groups are laid end to end in a fixed random order, and each goes to the fold in whose share
+    of the rows it begins. So no fold exceeds its share by more than its last group, whatever
+    the number and sizes of groups. Only one row a group is sorted."""
+    sizes = df.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    order = [seeded_key(0, "group", F.col("_group")), F.col("_group")]
+    placed = ranked(sizes, order, sums=["_rows"], rank_col="_nth")
+    total = df.count()
+    begins = F.col("cum__rows") - F.col("_rows")
+    folds = placed.select("_group", F.floor(begins * k / F.lit(max(total, 1))).cast("int").alias(fold))
+    return df.join(folds, df[group].eqNullSafe(folds["_group"])).drop("_group")

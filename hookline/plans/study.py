@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hookline.functions.urls import url_domain
 from hookline.operators import many_fits as MF
 from hookline.operators import metrics as ME
 from hookline.operators import models as MO
@@ -244,26 +245,44 @@ def column_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return PR.column_kinds_frame(spark, table)
 
 
-def design_matrix(table: DataFrame) -> tuple[DataFrame, list[str]]:
+@dataclass
+class Preparation:
+    """What turning table rows into numbers needs: text codes and means, by column."""
+    codes: dict[str, DataFrame]
+    means: dict[str, float | None]
+
+    def design(self, table: DataFrame) -> DataFrame:
+        """The design matrix of ``table``: encoded text, filled gaps, no suspect columns. A text
+        that was not there in fitting counts as a gap."""
+        df = PR.label_encode(PR.fill_categorical(table, TEXT_FEATURES), list(self.codes), self.codes)
+        return PR.drop_leaky(PR.impute_mean(df, [*FEATURE_NAMES, *ATTRIBUTE_NAMES], self.means))
+
+
+def fit_preparation(table: DataFrame) -> Preparation:
+    """Codes and means from all rows of ``table``, for the columns that the design keeps."""
+    text = [c for c in TEXT_FEATURES if c not in SUSPECT_ATTRIBUTES]
+    filled = PR.fill_categorical(table, text)
+    codes = {c: materialize(PR.value_codes(filled, c)) for c in text}
+    kept = [c for c in [*FEATURE_NAMES, *ATTRIBUTE_NAMES] if c not in SUSPECT_ATTRIBUTES]
+    return Preparation(codes, PR.column_means(PR.label_encode(filled, text, codes), kept))
+
+
+def design_matrix(table: DataFrame) -> tuple[DataFrame, list[str], Preparation]:
     """Encode text, impute numbers, drop suspect columns: the 72-column design matrix.
 
-    Fitted on all rows of ``table``. Returns the frame (carried columns first) and the
-    feature names in order."""
+    Fitted on all rows of ``table``. Returns the frame (carried columns first), the
+    feature names in order and what was fitted."""
     features = [*FEATURE_NAMES, *ATTRIBUTE_NAMES]
     carried = [c for c in ("record_id", "URL", "label", "status") if c in table.columns]
     df = materialize(table.select(*carried, *features))
-    df = PR.fill_categorical(df, TEXT_FEATURES)
-    df = PR.label_encode(df, TEXT_FEATURES)
-    numeric = [c for c in features]
-    df = PR.impute_mean(df, numeric)
+    fitted = fit_preparation(df)
     kept = [c for c in features if c not in SUSPECT_ATTRIBUTES]
-    return df.select(*carried, *kept), kept
+    return fitted.design(df).select(*carried, *kept), kept, fitted
 
 
 def prepare_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric design matrix of the training table (72 double features)."""
-    df, _ = design_matrix(training_rows(spark, folder))
-    return df
+    return design_matrix(training_rows(spark, folder))[0]
 
 
 @dataclass
@@ -286,10 +305,15 @@ class StudyFit(StudyInput):
         return self.model.transform(self.part(split))
 
 
+def split_rows(design: DataFrame, features: list[str]) -> DataFrame:
+    """The design matrix with each row's split."""
+    return materialize(SA.stratified_split(design.select("record_id", "label", *features), seed=SEED))
+
+
 def split_design(table: DataFrame) -> tuple[DataFrame, list[str]]:
     """The design matrix of ``table`` with each row's split, and the names of its features."""
-    df, features = design_matrix(table)
-    return materialize(SA.stratified_split(df.select("record_id", "label", *features), seed=SEED)), features
+    design, features, _ = design_matrix(table)
+    return split_rows(design, features), features
 
 
 def choose_features(split: DataFrame, candidates: list[str]) -> StudyInput:
@@ -410,6 +434,37 @@ def ensemble_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
         *[F.avg(F.when(F.col("kind") == kind, F.col("auc"))).alias(f"{kind}_auc") for kind in ("train", "val")])
 
 
+def host_disjoint_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every listed record with an ensemble that never saw its host.
+
+    Pruning, the choice of 20 features, scaling and the three models are fitted on the other
+    four folds only, the models of all folds at once."""
+    listed = PR.drop_leaky(read_url_records(spark, folder))
+    attributes = [c for c in ATTRIBUTE_NAMES if c in listed.columns]
+    text = [c for c in attributes if c in TEXT_FEATURES]
+    coded = PR.label_encode(PR.fill_categorical(listed, text), text)
+    rows = PR.impute_mean(coded, attributes).fillna(0.0, attributes).withColumn("domain", url_domain(F.col("URL")))
+    rows = materialize(SA.disjoint_folds(rows.select("record_id", "label", "domain", *attributes), "domain"))
+
+    def training_set(fold: int) -> MF.TrainingSet:
+        others = rows.where(F.col("fold") != fold)
+        kept = SE.kept_columns(SE.prune_correlated(SE.feature_correlations(spark, others, attributes), attributes, 0.8))
+        chosen = [r["feature"] for r in SE.select_k_best(SE.anova_f(others, kept), 20).collect()]
+        chosen = (chosen * 20)[:20]  # a set of fewer features repeats some
+        scaling = SE.scaling_stats(others, chosen)
+        means, deviations = zip(*[scaling[c] for c in chosen])
+        return MF.TrainingSet([attributes.index(c) for c in chosen], list(means), list(deviations))
+
+    folds = range(5)
+    with ThreadPoolExecutor(len(folds)) as pool:
+        sets = list(pool.map(training_set, folds))
+    inputs = rows.select("record_id", "domain", "label", "fold", F.array(*attributes).alias("features"),
+                         F.array_except(F.array(*map(F.lit, folds)), F.array("fold")).alias("fits"))
+    models = MF.fit_many(inputs, sets)
+    scored = models.score(inputs.drop("fits").withColumn("own", F.array("fold")), "features", "own")
+    return scored.select("record_id", "domain", "label", "fold", "score", (F.col("score") > 0.5).cast("int").alias("prediction"))
+
+
 def ensemble_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten selected features by the mean importance of a forest and a boosted
     model refitted on the raw selected columns of the train split."""
