@@ -12,9 +12,10 @@ says why features are present or absent:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hookline.functions.urls import url_domain
 from hookline.operators.pages import (
     attach_cert_issuer,
     latest_page_per_url,
@@ -26,13 +27,14 @@ from hookline.schema import FEATURE_NAMES
 
 
 def judge_urls(urls: DataFrame, robots: DataFrame, pages: DataFrame, certs: DataFrame | None,
-               url_col: str = "URL", keys_bounded: bool = False) -> DataFrame:
+               url_col: str = "URL", keys_bounded: bool = False, also: list[Column] | None = None) -> DataFrame:
     """Add ``origin``, ``allowed``, ``status`` and (with ``certs``) the 42 features.
 
     The robots decision comes first and gates the page join: pages are attached only
     to allowed URLs. When ``urls`` is known to be small (a sample of bounded size),
     pass ``keys_bounded=True`` and stored fetches are first reduced to the sampled
-    URLs with a broadcast semi-join, so only their pages are decoded and parsed.
+    URLs with a broadcast semi-join, so only their pages are decoded and parsed. ``also``
+    adds columns made from the page's elements, as in ``raw_page_features``.
     """
     judged = robots_allowed(urls, robots, url_col)
     fetches = successful_fetches(pages)
@@ -40,12 +42,15 @@ def judge_urls(urls: DataFrame, robots: DataFrame, pages: DataFrame, certs: Data
         keys = judged.where("allowed").select(F.col(url_col).alias("_k")).distinct()
         fetches = fetches.join(F.broadcast(keys), fetches["url"] == keys["_k"], "left_semi")
     latest = latest_page_per_url(fetches)
-    feats = raw_page_features(latest.select("url", "html")).drop("html")
+    plain = raw_page_features(latest.select("url", "html"))
+    feats = raw_page_features(latest.select("url", "html"), also=also) if also else plain
+    added = [c for c in feats.columns if c not in plain.columns]
     if certs is not None:
         feats = attach_cert_issuer(feats, certs)
-        extra = FEATURE_NAMES
+        extra = list(FEATURE_NAMES)
     else:
         extra = []
+    extra = extra + added
     feats = feats.select(F.col("url").alias("_purl"), F.col("void").alias("_void"), *extra)
     j = judged.join(feats, (F.col(url_col) == F.col("_purl")) & F.col("allowed"), "left")
     status = (F.when(~F.col("allowed"), F.lit("disallowed"))
@@ -56,3 +61,19 @@ def judge_urls(urls: DataFrame, robots: DataFrame, pages: DataFrame, certs: Data
     for n in extra:
         j = j.withColumn(n, F.when(F.col("status") == "ok", F.col(n)))
     return j.drop("_purl", "_void")
+
+
+def shared_between_domains(judged: DataFrame, items: str, url_col: str = "URL") -> DataFrame:
+    """How records crawled ok share what their pages hold, one row per value in the array ``items``.
+
+    Columns: item, uses (repeats in a page included), and the distinct pages and domains with it,
+    the records with those URLs and those of class 1. Figures are added up by item and domain
+    first, so that an item found almost everywhere reaches no task as more than a row per domain.
+    """
+    pages = judged.where("status = 'ok'").groupBy(url_col).agg(
+        F.count("*").alias("_records"), F.sum((F.col("label") == 1).cast("long")).alias("_class1"), F.first(items).alias("_items"))
+    each = pages.select(url_domain(F.col(url_col)).alias("_domain"), "_records", "_class1", "_items", F.posexplode("_items").alias("_at", "item"))
+    first = F.array_position("_items", F.col("item")) == F.col("_at") + 1
+    figures = {"uses": F.lit(1), "pages": first.cast("long"), "records": F.when(first, F.col("_records")), "class1": F.when(first, F.col("_class1"))}
+    by_domain = each.groupBy("item", "_domain").agg(*[F.sum(c).alias(name) for name, c in figures.items()])
+    return by_domain.groupBy("item").agg(*[F.sum(name).alias(name) for name in figures], F.count("*").alias("domains"))

@@ -85,19 +85,40 @@ def _bad(u: Column) -> Column:
         F.lit(False))
 
 
-def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+def outside_domains() -> Column:
+    """The (use, target) of each element that loads a file from another domain or sends a form
+    there; a column to pass to ``raw_page_features``."""
+    def targets(use: str, test, link) -> Column:
+        found = F.filter("_els", lambda e: F.coalesce(test(e), F.lit(False)))
+        return F.transform(found, lambda e: F.struct(F.lit(use).alias("use"), url_domain(link(e)).alias("target")))
+
+    files = targets("resource", lambda e: _is_resource_tag(e) & _resource(e).startswith("http"), _resource)
+    forms = targets("form", lambda e: (e["tag"] == "form") & ~e["action"].startswith("/"), lambda e: e["action"])
+    return F.filter(F.concat(files, forms), lambda x: (x["target"] != "") & (x["target"] != F.col("_d"))).alias("outside")
+
+
+def inline_scripts() -> Column:
+    """The inline scripts of a page that hold more than white space; a column to pass to
+    ``raw_page_features``."""
+    scripts = F.transform(F.filter("_els", lambda e: e["tag"] == "script"), lambda e: e["text"])
+    return F.filter(scripts, lambda s: F.coalesce(s.rlike(r"(?U)\S"), F.lit(False))).alias("scripts")
+
+
+def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "html",
+                      also: list[Column] | None = None) -> DataFrame:
     """Unmasked page features plus ``void`` for frames holding a URL and page text.
 
     Adds the 42 feature columns except the certificate pair, computed regardless of
     whether extraction fails; ``void`` marks pages whose URL, link, form action or
     absolute resource has a malformed network location. Columns of the input are kept.
+    ``also`` adds columns made from the page's elements ``_els`` and its domain ``_d``.
     """
     ex = _feature_expressions(url_col, html_col, id(pages.sparkSession._jvm))
     base = (pages.withColumn("_netloc", ex["netloc"]).withColumn("_d", ex["domain"])
                  .withColumn("_bad", ex["bad"]).withColumn("_els", ex["elements"])
                  .withColumn("_js", ex["js"]))
     out = base.select(*pages.columns, "_d", F.col("_js").alias("js"), ex["n_scripts"],
-                      ex["void"], ex["scheme"], *ex["features"])
+                      ex["void"], ex["scheme"], *ex["features"], *(also or []))
     return out.withColumn("has_meta_redirect", F.col("has_meta_refresh"))
 
 
