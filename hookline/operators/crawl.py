@@ -18,38 +18,36 @@ from pyspark.sql import functions as F
 from hookline.functions.urls import url_domain
 from hookline.operators.pages import (
     attach_cert_issuer,
-    latest_page_per_url,
-    raw_page_features,
+    latest_page_columns,
     successful_fetches,
 )
 from hookline.operators.robots import robots_allowed
 from hookline.schema import FEATURE_NAMES
+from hookline.session import broadcast_if_small
 
 
 def judge_urls(urls: DataFrame, robots: DataFrame, pages: DataFrame, certs: DataFrame | None,
-               url_col: str = "URL", keys_bounded: bool = False, also: list[Column] | None = None) -> DataFrame:
+               url_col: str = "URL", keys_bounded: bool = False, also: dict[str, Column] | None = None) -> DataFrame:
     """Add ``origin``, ``allowed``, ``status`` and (with ``certs``) the 42 features.
 
     The robots decision comes first and gates the page join: pages are attached only
     to allowed URLs. When ``urls`` is known to be small (a sample of bounded size),
     pass ``keys_bounded=True`` and stored fetches are first reduced to the sampled
-    URLs with a broadcast semi-join, so only their pages are decoded and parsed. ``also``
-    adds columns made from the page's elements, as in ``raw_page_features``.
+    URLs, by a broadcast if those are few enough, so only their pages are decoded and parsed. ``also``
+    names more columns made from the page's elements, as in ``raw_page_features``.
     """
     judged = robots_allowed(urls, robots, url_col)
     fetches = successful_fetches(pages)
     if keys_bounded:
         keys = judged.where("allowed").select(F.col(url_col).alias("_k")).distinct()
-        fetches = fetches.join(F.broadcast(keys), fetches["url"] == keys["_k"], "left_semi")
-    latest = latest_page_per_url(fetches)
-    plain = raw_page_features(latest.select("url", "html"))
-    feats = raw_page_features(latest.select("url", "html"), also=also) if also else plain
-    added = [c for c in feats.columns if c not in plain.columns]
-    if certs is not None:
+        fetches = fetches.join(broadcast_if_small(keys), fetches["url"] == keys["_k"], "left_semi")
+    extra = [] if certs is None else list(FEATURE_NAMES)
+    added = list((also or {}).keys())
+    own = [c for c in extra if c not in ("ssl_certificate_issuer", "is_cert_verified")]
+    feats = latest_page_columns(fetches, [*own, *added, "void", *(["_d", "_scheme"] if extra else [])],
+                                [c.alias(name) for name, c in (also or {}).items()])
+    if extra:
         feats = attach_cert_issuer(feats, certs)
-        extra = list(FEATURE_NAMES)
-    else:
-        extra = []
     extra = extra + added
     feats = feats.select(F.col("url").alias("_purl"), F.col("void").alias("_void"), *extra)
     j = judged.join(feats, (F.col(url_col) == F.col("_purl")) & F.col("allowed"), "left")

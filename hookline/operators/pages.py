@@ -94,14 +94,14 @@ def outside_domains() -> Column:
 
     files = targets("resource", lambda e: _is_resource_tag(e) & _resource(e).startswith("http"), _resource)
     forms = targets("form", lambda e: (e["tag"] == "form") & ~e["action"].startswith("/"), lambda e: e["action"])
-    return F.filter(F.concat(files, forms), lambda x: (x["target"] != "") & (x["target"] != F.col("_d"))).alias("outside")
+    return F.filter(F.concat(files, forms), lambda x: (x["target"] != "") & (x["target"] != F.col("_d")))
 
 
 def inline_scripts() -> Column:
     """The inline scripts of a page that hold more than white space; a column to pass to
     ``raw_page_features``."""
     scripts = F.transform(F.filter("_els", lambda e: e["tag"] == "script"), lambda e: e["text"])
-    return F.filter(scripts, lambda s: F.coalesce(s.rlike(r"(?U)\S"), F.lit(False))).alias("scripts")
+    return F.filter(scripts, lambda s: F.coalesce(s.rlike(r"(?U)\S"), F.lit(False)))
 
 
 def raw_page_features(pages: DataFrame, url_col: str = "url", html_col: str = "html",
@@ -226,6 +226,33 @@ def mask_void(df: DataFrame, names: list[str]) -> list[Column]:
     return [F.when(~F.col("void"), F.col(n)).alias(n) for n in names]
 
 
+def dealt_out(df: DataFrame) -> DataFrame:
+    """Rows spread over all cores if their files have fewer splits than that; parsing a page takes
+    far longer than moving it. Larger inputs stay where they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def latest_page_columns(pages: DataFrame, names: list[str], also: list[Column] | None = None) -> DataFrame:
+    """Columns ``names`` of ``raw_page_features`` for the page each URL is judged by.
+
+    Every successful fetch is parsed where it is stored; only the columns asked for are shuffled
+    to choose the latest fetch of a URL (ties: highest fetch_id), and no page text. Adds
+    fetch_id and fetched_at."""
+    fetches = dealt_out(successful_fetches(pages).select("url", "fetch_id", "fetched_at", "body"))
+    raw = raw_page_features(fetches.select("url", "fetch_id", "fetched_at", decode_body(F.col("body")).alias("html")), also=also)
+    cols = ["fetch_id", "fetched_at", *names]
+    best = raw.groupBy("url").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_best"))
+    return best.select("url", *[F.col(f"_best.{c}").alias(c) for c in cols])
+
+
+def latest_page_features(pages: DataFrame, certs: DataFrame) -> DataFrame:
+    """url, fetch_id, fetched_at and the 42 features of the page each URL is judged by."""
+    own = [c for c in FEATURE_NAMES if c not in ("ssl_certificate_issuer", "is_cert_verified")]
+    found = attach_cert_issuer(latest_page_columns(pages, [*own, "void", "_d", "_scheme"]), certs)
+    return found.select("url", "fetch_id", "fetched_at", *mask_void(found, FEATURE_NAMES))
+
+
 def page_features(latest: DataFrame, certs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The 42 features per page row in output order, all null on a void page.
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from hookline.operators.ordering import ranked
 from hookline.schema import ATTRIBUTE_NAMES, SUSPECT_ATTRIBUTES
+from hookline.session import broadcast_if_small
 
 
 def select_attributes(df: DataFrame, key: str = "URL") -> DataFrame:
@@ -31,13 +32,13 @@ def enrich(features: DataFrame, attributes: DataFrame, left_key: str = "url",
     multiply rows and a left row without a match keeps null attributes. The right key
     column is dropped, and so are right columns whose name the left side has (such as a
     second label). With ``small_left`` (a features table of bounded size, such as
-    a sample) its keys are broadcast first, so only matching attribute rows are shuffled.
+    a sample) its keys select the right rows first, by a broadcast if they are few, so only matching attribute rows are shuffled.
     """
     taken = [c for c in attributes.columns if c != right_key and c in features.columns]
     right = attributes.drop(*taken).withColumnRenamed(right_key, "_rk")
     if small_left:
         keys = features.select(F.col(left_key).alias("_lk")).distinct()
-        right = right.join(F.broadcast(keys), F.col("_rk").eqNullSafe(F.col("_lk")), "left_semi")
+        right = right.join(broadcast_if_small(keys), F.col("_rk").eqNullSafe(F.col("_lk")), "left_semi")
     out = features.join(right, features[left_key].eqNullSafe(right["_rk"]), "left")
     return out.select(*features.columns, *[c for c in right.columns if c != "_rk"])
 

@@ -23,7 +23,7 @@ from hookline.operators import sampling as SA
 from hookline.operators import selection as SE
 from hookline.operators.crawl import judge_urls
 from hookline.operators.ordering import ranked
-from hookline.operators.pages import latest_page_per_url, page_features
+from hookline.operators.pages import latest_page_features
 from hookline.schema import (
     ATTRIBUTE_NAMES,
     ATTRIBUTES,
@@ -232,8 +232,7 @@ def export_training_csv(spark: SparkSession, folder: str, out: str | None = None
 
 def enrich_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Page features of every judged page left-joined to the listed attributes on URL."""
-    pf = page_features(latest_page_per_url(read_crawled_pages(spark, folder)),
-                       read_tls_certs(spark, folder))
+    pf = latest_page_features(read_crawled_pages(spark, folder), read_tls_certs(spark, folder)).drop("fetch_id", "fetched_at")
     attrs = PR.select_attributes(read_url_records(spark, folder))
     return PR.enrich(pf, attrs, left_key="url", right_key="URL")
 

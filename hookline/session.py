@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC timestamps, adaptive query execution with
 # runtime skew splitting, and Arrow for the few pandas steps.
@@ -71,6 +72,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), "out")
 
 
+def broadcast_if_small(df, most: int = 100_000):
+    """Mark ``df`` for broadcast if it has ``most`` rows or fewer; else Spark joins it by a shuffle."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def materialize(df):
     """Write ``df`` to the checkpoint folder and return a frame reading it back.
 

@@ -1,6 +1,7 @@
 """The feature stream equals the batch computation and survives a restart; the
 upsert table equals the judged pages whatever the batch split."""
 
+import glob
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from hookline.operators.pages import latest_page_per_url, page_features
 from hookline.schema import FEATURE_NAMES
 from hookline.sources.tables import read_crawled_pages, read_tls_certs, table_path
-from hookline.streaming.features import fetch_feature_rows, start_feature_stream, upsert_batches
+from hookline.streaming.features import fetch_feature_rows, merge_page_features, start_feature_stream, upsert_batches
 
 
 def _rows(df, key):
@@ -20,7 +21,7 @@ def test_stream_equals_batch_and_restarts(spark, small):
     certs = read_tls_certs(spark, small)
     base = tempfile.mkdtemp(prefix="stream-test-")
     sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
-    source = table_path(small, "crawled_pages")[:-len(".parquet")] + "*.parquet"
+    source = table_path(small, "crawled_pages")
     start_feature_stream(spark, source, certs, sink, ckpt).awaitTermination()
     first = spark.read.parquet(sink)
     start_feature_stream(spark, source, certs, sink, ckpt).awaitTermination()
@@ -38,8 +39,19 @@ def test_upsert_equals_judged_pages(spark, small):
     expect = page_features(latest_page_per_url(pages), certs)
     for key in (F.to_date("ingested_at"), F.lit(1), F.col("fetch_id") % 3):
         target = tempfile.mkdtemp(prefix="upsert-test-")
-        final = upsert_batches(spark, pages, certs, key, target)
-        assert _rows(spark.read.parquet(final), "url") == _rows(expect, "url")
+        table = upsert_batches(spark, pages, certs, key, target)
+        assert _rows(table, "url") == _rows(expect, "url")
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, small, tmp_path):
+    pages, certs, target = read_crawled_pages(spark, small), read_tls_certs(spark, small), str(tmp_path / "table")
+    table = upsert_batches(spark, pages, certs, F.lit(1), target)
+    rows, files = _rows(table, "url"), set(glob.glob(f"{target}/bucket=*/*.parquet"))
+    url = table.first()["url"]
+    merge_page_features(pages.where(F.col("url") == url), certs, target)
+    spark.catalog.refreshByPath(target)
+    assert _rows(spark.read.parquet(target), "url") == rows
+    assert len(files - set(glob.glob(f"{target}/bucket=*/*.parquet"))) == 1 < len(files)
 
 
 def test_stream_keeps_late_files_and_repeated_fetches(spark, small):
