@@ -10,6 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -390,6 +391,14 @@ def ensemble_validation_scores(spark: SparkSession, folder: str) -> DataFrame:
         "record_id", "split", "label", "p_forest", "p_boosted", "p_logistic", "score", "prediction")
 
 
+def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn ensemble scores into probabilities: the non-decreasing function of the score that comes
+    closest to the labels of the validation rows, applied to them and to the hold-out rows."""
+    scored = materialize(ensemble_validation_scores(spark, folder).select("record_id", "split", "label", "score"))
+    curve = IsotonicRegression(featuresCol="score", labelCol="label", predictionCol="probability")
+    return curve.fit(scored.where("split = 'validation'")).transform(scored)
+
+
 def ensemble_roc_curve(spark: SparkSession, folder: str) -> DataFrame:
     """ROC curve points of the fitted ensemble on the hold-out split."""
     fit = fit_study(spark, folder)
