@@ -3,7 +3,7 @@
 A stored robots.txt body is split into numbered lines and classified; window
 functions over each origin's lines recover the groups a line-by-line parser would
 build. The winning group for the crawler's agent is chosen per origin, its rules
-are packed into one ordered array, and every listed URL is decided by the first
+are packed into one hash table, and every listed URL is decided by the first
 rule whose normalised path prefixes the URL's normalised path.
 
 Parsing rules (those of the Python standard library parser):
@@ -180,10 +180,28 @@ def applied_rules(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
 
 
 def origin_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
-    """One row per origin with a status-200 file whose groups apply to the agent:
-    ``origin, rules`` where rules is the ordered array of ``(allow, path)``."""
-    return applied_rules(robots, user_agent).groupBy("origin").agg(F.sort_array(F.collect_list(
-        F.when(F.col("rule_no").isNotNull(), F.struct("rule_no", "allow", "path")))).alias("rules"))
+    """One row per origin with a status-200 file whose groups apply to the agent, its rules laid
+    out to be found by path.
+
+    ``table`` has as many slots as there are rules; slot h holds the rules whose path hashes to h,
+    each as (rule_no, allow, path). ``lengths`` lists the lengths of the paths. A URL is looked up
+    by its beginnings of those lengths, not compared with every rule.
+    """
+    path = F.when(F.col("path") != "*", F.col("path")).otherwise("").alias("path")
+    files = applied_rules(robots, user_agent).where("rule_no is not null").groupBy("origin").agg(
+        F.collect_list(F.struct("rule_no", "allow", path)).alias("rules"))
+    slots = F.size("rules")
+    placed = F.transform("rules", lambda r: F.struct(_slot(r["path"], slots).alias("slot"), r.alias("rule")))
+    every = F.transform(F.sequence(F.lit(0), slots - 1), lambda i: F.struct(
+        i.cast("long").alias("slot"), F.when(F.lit(False), F.col("rules")[0]).alias("rule")))
+    table = (files.select("origin", F.inline(F.concat(placed, every))).groupBy("origin", "slot").agg(F.collect_list("rule").alias("rules"))
+             .groupBy("origin").agg(F.transform(F.array_sort(F.collect_list(F.struct("slot", "rules"))), lambda x: x["rules"]).alias("table")))
+    lengths = F.array_distinct(F.transform(F.flatten("table"), lambda r: F.length(r["path"])))
+    return table.withColumn("lengths", lengths)
+
+
+def _slot(path: Column, slots: Column) -> Column:
+    return F.pmod(F.xxhash64(path), slots.cast("long"))
 
 
 def group_coverage(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
@@ -201,14 +219,15 @@ def group_coverage(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame
 
 @lru_cache(maxsize=8)
 def _decision(url_col: str, jvm_id: int) -> Column:
-    """The allow decision of a URL against its origin's ``rules`` column. The target
-    is passed into the rule scan as a lambda variable so it is computed once per URL,
-    not once per rule."""
-    target = F.array(normalised_target(F.col(url_col)))
-    first = F.transform(target, lambda t: F.try_element_at(
-        F.filter("rules", lambda r: (r["path"] == "*") | t.startswith(r["path"])),
-        F.lit(1))["allow"])[0]
-    return F.coalesce(first, F.lit(True))
+    """The allow decision of a URL by its origin's ``table`` and ``lengths``: that of the first of
+    the rules whose path begins the URL's target."""
+    def found(target: Column) -> Column:
+        starts = F.transform(F.filter("lengths", lambda n: n <= F.length(target)), lambda n: F.left(target, n))
+        return F.array_min(F.flatten(F.transform(starts, lambda start: F.filter(
+            F.get("table", _slot(start, F.size("table")).cast("int")), lambda r: r["path"] == start))))["allow"]
+
+    # passed in as a lambda variable, the target is computed once
+    return F.coalesce(F.transform(F.array(normalised_target(F.col(url_col))), found)[0], F.lit(True))
 
 
 def robots_allowed(urls: DataFrame, robots: DataFrame, url_col: str = "URL",
@@ -224,4 +243,4 @@ def robots_allowed(urls: DataFrame, robots: DataFrame, url_col: str = "URL",
     u = urls.withColumn("origin", url_origin(F.col(url_col)))
     j = u.join(policies, u["origin"] == policies["_po"], "left")
     allowed = _decision(url_col, id(urls.sparkSession._jvm))
-    return j.withColumn("allowed", allowed).drop("_po", "rules")
+    return j.withColumn("allowed", allowed).drop("_po", "table", "lengths")

@@ -70,3 +70,16 @@ def test_hand_rules(spark):
     assert got == {"http://a.example/a/b": False, "http://b.example/z": True,
                    "http://c.example/x1": False, "http://c.example/y": True,
                    "http://d.example/q": True}
+
+
+def test_the_first_of_thousands_of_rules_counts(spark):
+    """A made-up file of 3,000 rules with repeated and nested paths decides as the standard parser does."""
+    rules = [f"{'Allow' if i % 3 == 0 else 'Disallow'}: /{i * 7 % 400}/{'x' * (i % 5)}{i % 11}" for i in range(3000)]
+    body = "User-agent: *\n" + "\n".join(rules) + "\nDisallow: /1\nAllow: /2\nDisallow: *\n"
+    robots = spark.createDataFrame([("http://many.example", "2026-03-02", 200, body)],
+                                   "origin string, fetched_at string, status int, body string")
+    urls = [f"http://many.example/{i % 410}/{'x' * (i % 6)}{i % 13}/page" for i in range(800)] + ["http://many.example"]
+    parser = urllib.robotparser.RobotFileParser()
+    parser.parse(body.split("\n"))
+    got = {r["URL"]: r["allowed"] for r in robots_allowed(spark.createDataFrame([(u,) for u in urls], "URL string"), robots).collect()}
+    assert got == {u: parser.can_fetch(AGENT, u) for u in urls} and len(set(got.values())) == 2
