@@ -9,6 +9,9 @@ table ever lands in one task.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,15 +133,17 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score") ->
 
 
 def roc_auc_approx(scored: DataFrame, label: str = "label", score: str = "score",
-                   bins: int = 100000) -> DataFrame:
-    """Approximate AUC from per-class score histograms on a fixed grid over the
-    score range (a mergeable aggregate of size ``bins``); ties within a bin count
-    one half, so the error shrinks with the bin width. ``auc, n_pos, n_neg``."""
-    rng = scored.agg(F.min(score).alias("lo"), F.max(score).alias("hi")).first()
-    lo, hi = rng["lo"], rng["hi"]
-    if lo is None:
-        lo, hi = 0.0, 1.0
-    width = (hi - lo) / bins if hi > lo else 1.0
-    b = F.least(F.floor((F.col(score) - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
-    binned = scored.select(F.col(label), b.cast("double").alias("score"))
-    return roc_auc(binned, label, "score")
+                   bins: int = 1000) -> DataFrame:
+    """Approximate AUC from class counts in ``bins`` classes of scores of about equal size.
+
+    Their bounds come from a mergeable quantile sketch, so they follow the scores wherever those
+    lie, even if nearly all share a narrow band. Scores in one class count as ties, which moves
+    the AUC by less than 2 / ``bins``. ``auc, n_pos, n_neg``."""
+    steps = [i / bins for i in range(1, bins)]
+    bounds = scored.agg(F.percentile_approx(score, steps, 20 * bins).alias("b")).first()["b"] or []
+    splits = [-math.inf, *sorted({float(b) for b in bounds}), math.inf]
+    if len(splits) == 2:
+        splits.insert(1, 0.0)
+    binned = Bucketizer(splits=splits, inputCol="_score", outputCol="_class").transform(
+        scored.select(F.col(label), F.col(score).cast("double").alias("_score")))
+    return roc_auc(binned, label, "_class")
