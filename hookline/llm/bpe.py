@@ -11,7 +11,6 @@ import hashlib
 import json
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -84,8 +83,8 @@ class BytePairCodec:
         self.bytes = np.frombuffer(b"".join(strings), np.uint8)
         self.lengths = np.array([len(s) for s in strings])
         self.starts = self.lengths.cumsum() - self.lengths
-        self.pieces = _Kept(self.merged, 600_000)
-        self.spaced = _Kept(self.after_space, 800_000)
+        self.pieces = _Kept(self.merged, 200_000)
+        self.spaced = _Kept(self.after_space, 300_000)
 
     def merged(self, piece: str) -> bytes:
         """Packed ids of one piece: the adjacent pair of lowest rank merges first."""
@@ -159,12 +158,6 @@ class BytePairCodec:
         return self.bytes[places].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def codec(tokenizer_json: str) -> BytePairCodec:
-    """The codec of a vocabulary, built once per process."""
-    return BytePairCodec(tokenizer_json)
-
-
 def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Encode the whole text of every document: doc_id and ``tokens``, the packed ids.
 
@@ -175,7 +168,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(shared.value)
+        own = BytePairCodec(shared.value)  # its caches end with the task
         for texts in batches:
             yield pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
@@ -188,7 +181,7 @@ def decode_tokens(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = codec(shared.value)
+        own = BytePairCodec(shared.value)  # its caches end with the task
         for tokens in batches:
             yield pd.Series([own.decode(t or b"") for t in tokens], dtype=object)
 
@@ -206,7 +199,7 @@ def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(shared.value)
+        own = BytePairCodec(shared.value)  # its caches end with the task
         for texts in batches:
             rows = []
             for text in texts:
@@ -225,7 +218,7 @@ def encode_checked(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, tokens binary, exact boolean")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = codec(shared.value)
+        own = BytePairCodec(shared.value)  # its caches end with the task
         for texts in batches:
             packed = [own.encode(t or "") for t in texts]
             yield pd.DataFrame({"n_tokens": [len(p) // 4 for p in packed], "tokens": packed,

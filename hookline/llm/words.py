@@ -68,10 +68,11 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
-    """The texts (UTF-8) of Arrow batches, ``SLICE`` at a time."""
+    """The texts (UTF-8) of Arrow batches, ``SLICE`` at a time. Word hashes held for them go at the end."""
     for batch in batches:
         for start in range(0, len(batch), SLICE):
             yield batch.slice(start, SLICE).to_pylist()
+    _hashes.clear()
 
 
 def list_array(rows: list[np.ndarray]) -> pa.Array:
