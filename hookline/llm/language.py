@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from hookline.llm.samples import balanced_sample
 from hookline.llm.words import WordTable
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Characters that count as word characters but are numbers, such as fractions and circled digits; above
+#: U+20000 there are letters only.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 FEATURES = 1 << 16
 #: Words labelled together; longer texts are labelled whole, in a batch of their own.
 BATCH_WORDS = 200_000

@@ -49,14 +49,13 @@ def kept_line_bitmaps(docs: DataFrame, min_length: int = 20, min_docs: int = 3)
             .agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("kept")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3, name: str = "line_dedup") -> DataFrame:
     """Documents without the lines that ``kept_line_bitmaps`` drops.
 
     Returns all columns of ``docs`` with the new ``text`` (kept lines joined by newlines, a
-    null text as empty), and a struct ``line_dedup`` with n_lines and n_dropped. Only
+    null text as empty), and a struct ``name`` with n_lines and n_dropped. Only
     documents that may lose a line are shuffled.
     """
-    name = "line_dedup"
     bitmaps = kept_line_bitmaps(docs, min_length, min_docs).select(
         F.struct(F.xxhash64("doc_id", "text_hash").alias("id"), "doc_id", "text_hash", "kept").alias("_lost"))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"))

@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 
 #: What stands before a value assigned to a name like password, api_token or "secret-key".
 _NAMED = r"(?i:passw(?:or)?d|passphrase|pwd|token|secret|key)[\w-]{0,16}[\"']?\s{0,4}[=:]{1,2}>?\s{0,4}"
+#: Keys of published formats.
+_FORMATS = (r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|AIza[\w-]{35}|gh[opsur]_[A-Za-z0-9]{36,}+"
+            r"|glpat-[\w-]{20,}+|xox[abeoprs]-[\w-]{10,}+|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+")
 #: A value assigned to such a name, whatever its length and characters (to the closing quote, or
 #: else to white space); keys of known formats; and twelve or more letters, digits and signs of
 #: keys and tokens in a row, a digit among them.
 CANDIDATE = (
     rf"(?<=\")(?<={_NAMED}\")[^\"\n]++|(?<=')(?<={_NAMED}')[^'\n]++"
     rf"|(?<=[=:>\s])(?<={_NAMED})(?![=:>\s\"'])\S*[^\s,;)}}\]]"
-    r"|(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|AIza[\w-]{35}|gh[opsur]_[A-Za-z0-9]{36,}+"
-    r"|glpat-[\w-]{20,}+|xox[abeoprs]-[\w-]{10,}+|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+)"
+    rf"|(?<![A-Za-z0-9])(?:{_FORMATS})"
     r"|(?<![\w+/.-])(?=[A-Za-z_+/.-]*+[0-9])[\w+/.-]{12,}+={0,2}")
 #: Characters of context looked at on either side.
 AROUND = 48
 
 SHAPE = ["chars", "digit_share", "upper_share", "sign_share", "turn_share", "distinct_share", "known_share",
-         "assigned", "quoted"]
+         "assigned", "quoted", "named", "known_format"]
 
 
 def _share(text: str, pattern: str) -> Column:
@@ -68,7 +70,9 @@ def describe_candidates(found: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add what the forest looks at to rows of ``find_candidates``.
 
     ``known_share`` is the share of a candidate's characters in words of ``dictionary``
-    (column word). ``context`` holds the path and the neighbouring words.
+    (column word). ``context`` holds the path and the neighbouring words. ``named`` marks values
+    assigned to a name such as password or api_key, ``known_format`` keys of published formats, so
+    that the forest can take what it learned of one name or format to others.
     """
     parts = found.select("finding_id", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("found"), F.lit(r"\p{L}{3,}+"), F.lit(0)))).alias("word")).distinct()
@@ -84,6 +88,8 @@ def describe_candidates(found: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.least(F.coalesce(F.col("known"), F.lit(0)) / F.length("found"), F.lit(1.0)).alias("known_share"),
         F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
         F.col("before").rlike(r"[\"'`]$").cast("double").alias("quoted"),
+        F.col("before").rlike(rf"{_NAMED}[\"']?$").cast("double").alias("named"),
+        F.col("found").rlike(rf"^(?:{_FORMATS})$").cast("double").alias("known_format"),
         F.concat(F.array(F.concat(F.lit("path "), F.coalesce("path", F.lit("")))), near).alias("context"))
 
 
