@@ -16,16 +16,25 @@ from hookline.session import materialize, scratch_path
 from hookline.sources.tables import table_path
 
 
+def new_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` does not have, whatever the case of its letters."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"{name}_"
+    return name
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language of the corpus: those without a letter, or with no language
     for over a third of their words, go."""
-    found = language.with_languages(docs, docs, "_language")
-    return found.where("_language.lang_pred <> 'und' and _language.score > 0.34").select(*docs.columns)
+    name = new_name(docs, "language")
+    found = language.with_languages(docs, docs, name)
+    return found.where(f"{name}.lang_pred <> 'und' and {name}.score > 0.34").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line found in three or more documents in one of them; n_chars follows the text."""
-    return line_dedup.drop_repeated_lines(docs).select(
+    return line_dedup.drop_repeated_lines(docs, name=new_name(docs, "line_dedup")).select(
         *[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns])
 
 
@@ -35,16 +44,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Only documents that may belong to the dropped ones are shuffled; those without a doc_id stay."""
     groups = near_duplicates.find_near_duplicates(docs, width=5, percent=80)
     dropped = materialize(groups.where("not kept and doc_id is not null").select("doc_id"))
-    rows = with_match_flag(docs, F.col("doc_id"), dropped, "_near")
-    left = rows.where("_near").join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return left.unionByName(rows.where("not _near").select(*docs.columns))
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = with_match_flag(whole, F.col("row.doc_id"), dropped, "near")
+    left = rows.where("near").join(dropped, F.col("row.doc_id") == dropped["doc_id"], "left_anti").select("row.*")
+    return left.unionByName(rows.where("not near").select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words in a row of a benchmark item."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    found = decontaminate.with_contamination(docs, items, "_found")
-    return found.where("not _found.contaminated").select(*docs.columns)
+    name = new_name(docs, "found")
+    found = decontaminate.with_contamination(docs, items, name)
+    return found.where(f"not {name}.contaminated").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
