@@ -110,6 +110,22 @@ def _lists(nodes: DataFrame, percent: int) -> DataFrame:
             .select("c.value", "node", "held", "n_shingles", "outline"))
 
 
+def _rare_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists (value, node) over the rarest shingles of whole sets.
+
+    A set of n shingles shares ``percent`` of them with any similar set, so among its n less that
+    many, plus one, rarest shingles there is one of the other's rarest. What many texts take from
+    a common template is not among these and brings none of them together.
+    """
+    entries = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
+    counts = entries.groupBy("value").count().where("count > 1")
+    rare_first = (entries.join(counts, "value").groupBy("node", "n")
+                  .agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("common"))
+                  .withColumn("room", F.size("common") - F.ceil(F.col("n") * percent / 100) + 1))
+    return rare_first.where("room > 0").select("node", F.explode(F.slice("common", F.lit(1), F.col("room").cast("int"))).alias("c")).select(
+        "c.value", "node")
+
+
 def _side(lists: DataFrame, k: str, *more: str) -> DataFrame:
     """Inverted lists with the node as column ``k`` and its other columns marked with it."""
     return lists.select("value", F.col("node").alias(k), *[
@@ -226,10 +242,11 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     linked with nothing. A null doc_id never names a group. Rows that share a doc_id are
     compared as documents of their own.
 
-    Equal sets meet first in one pre-aggregated group. In a list, every node is compared
-    with two hubs. Linked nodes then count as one component, and only nodes of different
-    components are compared with each other, in blocks where a list is long. So a large group of near copies costs a few comparisons per
-    copy and no link is lost.
+    Equal sets meet first in one pre-aggregated group. In a list, every node is compared with two
+    hubs. Linked nodes then count as one component, and only nodes of different components are
+    compared with each other. Those of long lists meet again in lists of the rarest shingles of
+    their whole sets, and in blocks where such a list is long too. So a large group of near copies,
+    or of texts from one template, costs a few comparisons per text, and no link is lost.
     """
     marked = materialize(shingle_sketches(docs, width))
     nodes = materialize(
@@ -257,8 +274,17 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
              .where(F.col("part_a") < F.col("part_b")).where(_may_match(percent)).select("a", "b"))
     likely = materialize(_likely(_ordered(pairs), nodes, percent))
     sets = sets_of(_ends(likely), long.select("node"))
-    edges = edges.unionByName(_similar(sets, likely, percent)).unionByName(
-        _links_in_long_lists(sets, long, percent))
+    edges = edges.unionByName(_similar(sets, likely, percent))
+
+    met = long.groupBy("node", "part", "component", "n_shingles").agg(F.lit(0).alias("_")).drop("_")
+    of_met = with_match_flag(sets, F.col("node"), met.select("node"), "near").where("near").drop("near").join(met.select("node"), "node", "left_semi")
+    rare = _rare_lists(of_met, percent).join(met, "node")
+    mixed = rare.groupBy("value").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    rare = materialize(rare.join(mixed.where("low < high").select("value", "n"), "value"))
+    side = lambda k: rare.where(F.col("n") <= LONG_LIST).select("value", *[F.col(c).alias(f"{c}_{k}") for c in ("part", "n_shingles")], F.col("node").alias(k))
+    pairs = _ordered(side("a").join(side("b"), "value").where(F.col("part_a") < F.col("part_b")).where(_sizes_fit(percent)).select("a", "b"))
+    edges = edges.unionByName(_similar(sets, materialize(_likely(pairs, nodes, percent)), percent)).unionByName(
+        _links_in_long_lists(sets, rare.where(F.col("n") > LONG_LIST), percent))
     components = connected_components(edges)
 
     named = nodes.select("node", "doc_id").join(components, "node", "left").withColumn(

@@ -212,3 +212,15 @@ def test_blocks_link_only_parts_that_are_similar():
     rows["second"] = [False, True, False, True]
     assert len(near_duplicates.links_of_block(rows.assign(part=[1, 1, 3, 3]), 80)) == 0
     assert len(near_duplicates.links_of_block(rows, 80)) == 2
+
+
+def test_texts_of_one_template_meet_only_where_they_are_alike(spark):
+    """Made-up texts that share 110 of 150 words: none linked, but for pairs that share more."""
+    rng = random.Random(12)
+    frame = [f"form{i}" for i in range(110)]
+    own = [[f"x{rng.randrange(10 ** 9)}" for _ in range(40)] for _ in range(400)]
+    texts = [" ".join(frame + words) for words in own]
+    texts += [" ".join(frame + words[:34] + ["other"] * 6) for words in own[:25]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(docs, width=2, percent=80).collect()}
+    assert got == {i: i - 400 if i >= 400 else i for i in range(425)}
