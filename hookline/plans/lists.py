@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hookline.functions.urls import url_domain, url_feature_columns, with_url_parts
 from hookline.operators import prepare as PR
 from hookline.operators.metrics import column_aucs
 from hookline.schema import ATTRIBUTE_NAMES, NUMERIC_ATTRIBUTES, SUSPECT_ATTRIBUTES, TEXT_ATTRIBUTES
+from hookline.session import scratch_path
 from hookline.sources.tables import read_url_records
 
 
@@ -84,6 +85,55 @@ def duplicate_url_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("attribute_conflict"))
 
 
+def url_key(url: Column) -> Column:
+    """A URL without outer spaces and control characters or inner tabs and line ends; scheme and
+    host in lower case if it has a host. User, port, path and all that follows stay as they are."""
+    bare = F.regexp_replace(F.regexp_replace(url, r"^[\x00-\x20]+|[\x00-\x20]+$", ""), r"[\t\r\n]", "")
+    parts = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*@)?([^/?#@]*)(.*)$"
+    part = lambda i: F.regexp_extract(bare, parts, i)
+    return F.when(bare.rlike(r"^([A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]"), F.concat(
+        F.lower(part(1)), F.lit("//"), part(2), F.lower(part(3)), part(4))).otherwise(bare)
+
+
+def clean_url_list(spark: SparkSession, folder: str, set_aside: str | None = None) -> DataFrame:
+    """The labelled list with one record per URL, so that copies can't leak between splits.
+
+    Spellings of a URL count as copies; the one with the lowest record_id stays, none if their
+    labels differ. All other records go to the Parquet table ``set_aside`` (default: below the
+    checkpoint folder) with the ``reason``: no URL, labels differ, or copy."""
+    rows = read_url_records(spark, folder).withColumn("url_key", F.nullif(url_key(F.col("URL")), F.lit("")))
+    groups = rows.where("url_key is not null").groupBy(F.col("url_key").alias("_key")).agg(
+        F.count("*").alias("records"), (F.min("label") != F.max("label")).alias("_differ"), F.min("record_id").alias("_first"))
+    reason = (F.when(F.col("url_key").isNull(), "no URL").when(F.col("_differ"), "labels differ")
+              .when(F.col("record_id") != F.col("_first"), "copy"))
+    judged = rows.join(groups, rows["url_key"] == groups["_key"], "left").withColumn("reason", reason).drop("_key", "_differ", "_first")
+    judged.where("reason is not null").write.parquet(set_aside or scratch_path(spark, "set-aside"))
+    kept = [c for c in rows.columns if c != "url_key"]
+    return judged.where("reason is null").select("url_key", "records", *kept)
+
+
+def lookalike_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of listed domains one typing slip apart (a character added, lost, changed or swapped with
+    its neighbour), with the class balance of both: imitations of known sites.
+
+    Such domains become equal when each loses at most one character, so pairs are found by an
+    equi-join on what is left; place and kind of the lost characters tell slips from other pairs."""
+    listed = url_features(spark, folder).join(read_url_records(spark, folder).select(
+        "record_id", "label", url_domain(F.col("URL")).alias("domain")), "record_id")
+    counts = listed.where("is_ip_address = 0 and domain <> ''").groupBy("domain").agg(
+        F.count("*").alias("records"), F.sum((F.col("label") == 1).cast("long")).alias("class1"))
+    size = F.length("domain")
+    less = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(
+        F.concat(F.left("domain", i - 1), F.substring("domain", i + 1, size)).alias("rest"), i.alias("at"),
+        F.substring("domain", i, F.lit(1)).alias("lost")))
+    whole = F.struct(F.col("domain").alias("rest"), F.lit(None).cast("int").alias("at"), F.lit(None).cast("string").alias("lost"))
+    forms = counts.select("*", F.inline(F.concat(F.array(whole), less)))
+    side = lambda k: forms.select("rest", *[F.col(c).alias(f"{c}_{k}") for c in forms.columns if c != "rest"])
+    slip = F.expr("(at_a is null) <> (at_b is null) or at_a = at_b or abs(at_a - at_b) = 1 and lost_a = lost_b")
+    pairs = side("a").join(side("b"), "rest").where((F.col("domain_a") < F.col("domain_b")) & slip)
+    return pairs.select("domain_a", "domain_b", "records_a", "class1_a", "records_b", "class1_b").distinct()
+
+
 def distinct_domains_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct domains per class (HyperLogLog++, about 1 % error)."""
     d = read_url_records(spark, folder).where(F.col("URL").isNotNull()).select(
@@ -133,6 +183,14 @@ def feature_leakage_screen(spark: SparkSession, folder: str) -> DataFrame:
         F.greatest("auc", 1 - F.col("auc")).alias("separation"), "suspect")
 
 
+LOOKALIKE_DOMAINS_SQL = """
+WITH d AS (SELECT domain, count(*) AS records, CAST(count(*) FILTER (label = 1) AS BIGINT) AS class1
+           FROM listed WHERE is_ip_address = 0 AND domain <> '' GROUP BY domain)
+SELECT a.domain AS domain_a, b.domain AS domain_b, a.records AS records_a, a.class1 AS class1_a,
+       b.records AS records_b, b.class1 AS class1_b
+FROM d a JOIN d b ON a.domain < b.domain AND damerau_levenshtein(a.domain, b.domain) = 1
+"""
+
 # Reference SQL (DuckDB dialect) stating what some of these jobs return; the tests
 # compare the jobs with it on small tables.
 
