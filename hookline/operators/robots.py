@@ -96,19 +96,19 @@ def _line_expressions(jvm_id: int) -> tuple:
              .when(field.isin("allow", "disallow"), F.lit("rule"))
              .when(field.isin("crawl-delay", "request-rate"), F.lit("delay"))
              .otherwise(F.lit("skip")))
-    return kind.alias("kind"), value.alias("value"), (field == "allow").alias("allow")
+    delay = F.when((field == "crawl-delay") & value.rlike("^[0-9]{1,9}$"), value.cast("long"))
+    return kind.alias("kind"), value.alias("value"), (field == "allow").alias("allow"), delay.alias("delay")
 
 
 def robots_lines(robots: DataFrame) -> DataFrame:
     """Latest status-200 file per origin, exploded into classified, numbered lines:
-    ``origin, line_no, kind, value`` with kind in ua, rule, delay, empty or skip."""
+    ``origin, line_no, kind, value, allow, delay`` with kind in ua, rule, delay, empty or skip."""
     latest = latest_robots(robots).where(F.col("status") == 200)
     lines = latest.select(
         "origin",
         F.posexplode(F.split(F.coalesce(F.col("body"), F.lit("")), r"\r\n|\r|\n", -1))
         .alias("line_no", "line"))
-    kind, value, allow = _line_expressions(id(robots.sparkSession._jvm))
-    return lines.select("origin", "line_no", kind, value, allow)
+    return lines.select("origin", "line_no", *_line_expressions(id(robots.sparkSession._jvm)))
 
 
 def robots_groups(robots: DataFrame) -> DataFrame:
@@ -118,6 +118,11 @@ def robots_groups(robots: DataFrame) -> DataFrame:
     one row per rule (groups without rules are dropped, as the parser drops them).
     ``path`` is normalised for matching; an empty Disallow is an Allow of ''.
     """
+    return _groups(robots).drop("delay")
+
+
+def _groups(robots: DataFrame) -> DataFrame:
+    """``robots_groups`` with ``delay``, the seconds in a group's last valid Crawl-delay line."""
     lines = robots_lines(robots)
     by_origin = Window.partitionBy("origin").orderBy("line_no")
     lines = lines.withColumn(
@@ -143,31 +148,32 @@ def robots_groups(robots: DataFrame) -> DataFrame:
                     F.sort_array(F.collect_list(F.when(F.col("kind") == "rule",
                                                        F.struct("line_no", "allow", "value"))))
                     .alias("_rules"),
-                    F.max(valid_rule.cast("int")).alias("_committed"))
+                    F.max(valid_rule.cast("int")).alias("_committed"),
+                    F.max(F.when(F.col("delay").isNotNull(), F.struct("line_no", "delay"))).alias("_delay"))
                .where(F.col("_committed") == 1))
     agents = F.transform("_agents", lambda a: a["value"])
     out = grouped.select(
-        "origin", "group_no", agents.alias("agents"),
+        "origin", "group_no", agents.alias("agents"), F.col("_delay.delay").alias("delay"),
         F.array_contains(agents, "*").alias("has_star"),
         F.posexplode_outer("_rules").alias("rule_no", "r"))
     path = normalised_rule_path(F.col("r.value"))
     allow = F.col("r.allow") | (F.col("r.value") == "")
     return out.select("origin", "group_no", "agents", "has_star", "rule_no",
                       F.when(F.col("r").isNotNull(), allow).alias("allow"),
-                      F.when(F.col("r").isNotNull(), path).alias("path"))
+                      F.when(F.col("r").isNotNull(), path).alias("path"), "delay")
 
 
 def applied_rules(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
     """Rules of the one group that applies to the agent at each origin.
 
-    Columns: ``origin, named, rule_no, allow, path``. ``named`` tells a group naming the agent
+    Columns: ``origin, named, rule_no, allow, path, delay``. ``named`` tells a group naming the agent
     from one for '*'. A group with nothing but delays gives one row with a null rule_no;
     an origin without a status-200 file or a matching group gives none.
     """
     token = user_agent.split("/")[0].lower()
-    groups = robots_groups(robots)
+    groups = _groups(robots)
     named = ~F.col("has_star") & F.exists("agents", lambda a: F.lit(token).contains(F.lower(a)))
-    ranked = (groups.select("origin", "group_no", "rule_no", "allow", "path",
+    ranked = (groups.select("origin", "group_no", "rule_no", "allow", "path", "delay",
                             F.when(named, F.lit(0)).when(F.col("has_star"), F.lit(1))
                             .alias("prio"))
                     .where(F.col("prio").isNotNull()))
@@ -176,7 +182,7 @@ def applied_rules(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:
     return (ranked.join(chosen, "origin")
                   .where((F.col("prio") == F.col("pick.prio"))
                          & (F.col("group_no") == F.col("pick.group_no")))
-                  .select("origin", (F.col("prio") == 0).alias("named"), "rule_no", "allow", "path"))
+                  .select("origin", (F.col("prio") == 0).alias("named"), "rule_no", "allow", "path", "delay"))
 
 
 def origin_policies(robots: DataFrame, user_agent: str = USER_AGENT) -> DataFrame:

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from hookline.operators.robots import robots_allowed
+from hookline.operators.robots import applied_rules, robots_allowed
+from hookline.plans import crawl
 from hookline.sources.tables import read_robots_files, read_url_records
 
 AGENT = "MyPhishingDetectorBot/1.0"
@@ -83,3 +84,37 @@ def test_the_first_of_thousands_of_rules_counts(spark):
     parser.parse(body.split("\n"))
     got = {r["URL"]: r["allowed"] for r in robots_allowed(spark.createDataFrame([(u,) for u in urls], "URL string"), robots).collect()}
     assert got == {u: parser.can_fetch(AGENT, u) for u in urls} and len(set(got.values())) == 2
+
+
+def test_crawl_plan_keeps_the_pace_each_site_asks_for(spark, small):
+    """The plan holds the permitted URLs without a page, queued by origin and delay; delays are those
+    of the standard library parser."""
+    robots, delays = {}, {}
+    for r in sorted(read_robots_files(spark, small).collect(), key=lambda r: r["fetched_at"]):
+        robots[r["origin"]] = r
+    for origin, r in robots.items():
+        parser = urllib.robotparser.RobotFileParser()
+        parser.parse(re.split(r"\r\n|\r|\n", r["body"] or "") if r["status"] == 200 else [])
+        parser.mtime() or parser.modified()
+        delays[origin] = parser.crawl_delay(AGENT) or 0
+    first = {}
+    for r in crawl.crawl_status(spark, small).collect():
+        if r["status"] == "fetch_failed" and r["URL"] is not None:
+            first[r["URL"]] = min(r["record_id"], first.get(r["URL"], r["record_id"]))
+    plan = crawl.crawl_plan(spark, small).collect()
+    assert {r["url"]: r["record_id"] for r in plan} == first and len(plan) == len(first)
+    queues = {}
+    for r in sorted(plan, key=lambda r: r["record_id"]):
+        queues.setdefault(r["origin"], []).append(r)
+    for origin, queue in queues.items():
+        assert [r["position"] for r in queue] == list(range(1, len(queue) + 1))
+        assert [r["not_before"] for r in queue] == [i * delays.get(origin, 0) for i in range(len(queue))]
+
+
+def test_last_valid_delay_counts(spark):
+    """Made-up files with repeated and unreadable delays."""
+    files = {"http://a.example": "User-agent: *\nCRAWL-DELAY: 5\nCrawl-delay: 10\nCrawl-delay: soon\nRequest-rate: 7\n",
+             "http://b.example": "Crawl-delay: 3\nUser-agent: *\nDisallow:\n", "http://c.example": "User-agent: *\nCrawl-delay: 1.5\n"}
+    robots = spark.createDataFrame([(o, "2026", 200, b) for o, b in files.items()], "origin string, fetched_at string, status int, body string")
+    got = {r["origin"]: r["delay"] for r in applied_rules(robots).select("origin", "delay").distinct().collect()}
+    assert got == {"http://a.example": 10, "http://b.example": None, "http://c.example": None}
