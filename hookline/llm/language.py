@@ -222,3 +222,33 @@ def with_languages(docs: DataFrame, labelled: DataFrame, name: str, per_language
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """doc_id and the fields of ``with_languages``, one row per input row."""
     return with_languages(docs.select("doc_id", "text"), labelled, "found").select("doc_id", "found.*")
+
+
+def language_runs(docs: DataFrame, labelled: DataFrame, per_language: int = 500, n_words: int = 40) -> DataFrame:
+    """Where a text switches languages: doc_id and ``runs``, one row per input row.
+
+    A run is (lang, start, end): consecutive words whose likeliest language is the same, with the
+    characters from the first word's start to the last one's end. A text that is null or has no
+    letter has no runs. The model learns from ``labelled`` as in ``with_languages``.
+    """
+    model = fit_language_model(training_passages(labelled, per_language, n_words))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def runs_of(text: str, known: LanguageModel, table: WordTable) -> list[dict]:
+        words = list(LETTERS.finditer(text))
+        if not words or not known.languages:
+            return []
+        codes = table.codes([w[0].lower() for w in words])
+        given, _ = forward_backward(table.rows[codes], known.transition, np.arange(len(words)) == 0)
+        best = given.argmax(axis=1)
+        starts = np.flatnonzero(np.diff(best, prepend=-1))
+        ends = np.append(starts[1:], len(words)) - 1
+        return [{"lang": known.languages[best[i]], "start": words[i].start(), "end": words[j].end()} for i, j in zip(starts, ends)]
+
+    @F.pandas_udf("array<struct<lang: string, start: int, end: int>>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = WordTable(shared.value.describe)
+        for texts in batches:
+            yield pd.Series([runs_of(t or "", shared.value, table) for t in texts], dtype=object)
+
+    return docs.select("doc_id", found("text").alias("runs"))
