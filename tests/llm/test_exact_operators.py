@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hookline.llm import bpe, decontaminate, line_dedup, near_duplicates, passages, quality_rules
