@@ -25,11 +25,19 @@ from hookline.llm.words import WordTable
 #: U+20000 there are letters only.
 NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha())
 LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+#: The same, but with such numbers; much faster.
+NEARLY_LETTERS = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 16
 #: Words labelled together; longer texts are labelled whole, in a batch of their own.
 BATCH_WORDS = 200_000
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text."""
+    words = NEARLY_LETTERS.findall(text)
+    return words if all(map(str.isalpha, words)) else LETTERS.findall(text)
+
+
 def word_features(word: str, lexicons: dict[str, list[int]]) -> list[int]:
     """Numbers of a lower-cased word's features."""
     text = f"^{word}$".encode()
@@ -182,7 +190,7 @@ def with_languages(docs: DataFrame, labelled: DataFrame, name: str, per_language
     def labelled_batches(texts: pd.Series) -> Iterator[list[list[str]]]:
         batch, size = [], 0
         for text in texts:
-            words = LETTERS.findall((text or "").lower())
+            words = words_of((text or "").lower())
             if batch and size + len(words) > BATCH_WORDS:
                 yield batch
                 batch, size = [], 0
