@@ -127,7 +127,7 @@ def fit_language_model(passages: list[tuple[str, str]], steps: int = 40, seed: i
     k = len(languages)
     words, gold, first = [], [], []
     for nth, i in enumerate(order):
-        own = LETTERS.findall(passages[i][1].lower())
+        own = words_of(passages[i][1].lower())
         words += own
         gold += [languages.index(passages[i][0])] * len(own)
         first += [nth % 3 == 0 and j == 0 for j in range(len(own))]

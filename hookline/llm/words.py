@@ -17,7 +17,7 @@ _BASE = 0x9E3779B97F4A7C15
 class _WordHashes(dict):
     """64-bit hash of each word met, emptied when it holds ``limit`` words."""
 
-    limit = 400_000
+    limit = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
