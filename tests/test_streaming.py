@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from hookline.operators.pages import latest_page_per_url, page_features
 from hookline.schema import FEATURE_NAMES
 from hookline.sources.tables import read_crawled_pages, read_tls_certs, table_path
+from hookline.streaming import features as streaming
 from hookline.streaming.features import fetch_feature_rows, merge_page_features, start_feature_stream, upsert_batches
+from hookline.streaming.progress import crawl_progress, read_progress, start_progress_stream
 
 
 def _rows(df, key):
@@ -66,3 +68,15 @@ def test_stream_keeps_late_files_and_repeated_fetches(spark, small):
     start_feature_stream(spark, source, certs, sink, ckpt).awaitTermination()
     expect = fetch_feature_rows(pages.dropDuplicates(["fetch_id"]), certs)
     assert _rows(spark.read.parquet(sink), "fetch_id") == _rows(expect, "fetch_id")
+
+
+def test_batches_of_the_report_follow_bytes_not_files(spark, small, tmp_path, monkeypatch):
+    pages, source = read_crawled_pages(spark, small), str(tmp_path / "source")
+    pages.repartition(6).write.parquet(source)
+    expect = sorted(map(str, crawl_progress(pages).collect()))
+    for limit, batches in ((streaming.BATCH_BYTES, 1), (1, 6)):
+        monkeypatch.setattr(streaming, "BATCH_BYTES", limit)
+        report = str(tmp_path / f"report-{limit}")
+        start_progress_stream(spark, source, report, str(tmp_path / f"state-{limit}")).awaitTermination()
+        assert len(glob.glob(f"{report}/batch=*")) == batches
+        assert sorted(map(str, read_progress(spark, report).collect())) == expect
