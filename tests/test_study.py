@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,19 @@ def test_many_fits_find_the_signal_and_ignore_partitions(planted, monkeypatch):
     assert all(math.isclose(first[r["record_id"]], r["score"], abs_tol=1e-5) for r in again.collect())
 
 
+def test_histograms_are_small_and_whole():
+    """Deep levels of a forest send one byte a count, and features counted in pairs give the same sums."""
+    rng = np.random.default_rng(4)
+    bins, node, y = rng.integers(0, MF.BINS, (5000, 5)).astype(np.uint8), rng.integers(0, 3, 5000), rng.integers(0, 2, 5000).astype(float)
+    times, every = rng.integers(1, 4, 5000), np.tile(np.arange(5), (3, 1))
+    expect = np.zeros((2, 3, 5, MF.BINS))
+    for i in range(5000):
+        expect[int(y[i]), node[i], range(5), bins[i]] += times[i]
+    counts = MF._class_counts(bins, node, every, times, y)
+    assert counts.dtype == np.uint8 and (counts == expect).all()
+    assert (MF._histograms(bins, node, every, times * (1 - y), times * y) == expect).all()
+
+
 def test_folds_keep_groups_together(spark):
     sizes = {None: 40, "": 3, "big": 120} | {f"g{i}": i % 7 + 1 for i in range(60)}
     rows = [(g, n) for g, size in sizes.items() for n in range(size)]
