@@ -80,3 +80,13 @@ def test_batches_of_the_report_follow_bytes_not_files(spark, small, tmp_path, mo
         start_progress_stream(spark, source, report, str(tmp_path / f"state-{limit}")).awaitTermination()
         assert len(glob.glob(f"{report}/batch=*")) == batches
         assert sorted(map(str, read_progress(spark, report).collect())) == expect
+
+
+def test_many_small_files_cost_the_feature_stream_one_batch(spark, small, tmp_path):
+    """Each batch sends the certificates to every task, so batches must not grow with the files."""
+    pages, certs = read_crawled_pages(spark, small), read_tls_certs(spark, small)
+    source, sink, state = (str(tmp_path / x) for x in ("source", "sink", "state"))
+    pages.repartition(6).write.parquet(source)
+    start_feature_stream(spark, source, certs, sink, state).awaitTermination()
+    assert len(glob.glob(f"{state}/commits/[0-9]*")) == 1
+    assert _rows(spark.read.parquet(sink), "fetch_id") == _rows(fetch_feature_rows(pages.dropDuplicates(["fetch_id"]), certs), "fetch_id")
