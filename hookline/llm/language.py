@@ -15,11 +15,12 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hookline.llm.samples import balanced_sample
-from hookline.llm.words import WordTable
+from hookline.llm.words import WordTable, text_slices
 
 #: Characters that count as word characters but are numbers, such as fractions and circled digits; above
 #: U+20000 there are letters only.
@@ -29,7 +30,7 @@ LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 NEARLY_LETTERS = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 16
 #: Words labelled together; longer texts are labelled whole, in a batch of their own.
-BATCH_WORDS = 200_000
+BATCH_WORDS = 50_000
 
 
 def words_of(text: str) -> list[str]:
@@ -52,8 +53,8 @@ def forward_backward(emission: np.ndarray, transition: np.ndarray, first: np.nda
 
     ``emission`` (words x labels) and ``transition`` (labels x labels) are logarithms;
     ``first`` marks the first word of each text. The words lie in one row, which is cut into
-    equal lanes that are walked side by side; each lane's effect on any state before or after
-    it is a small matrix, so lanes join exactly.
+    equal lanes that are walked side by side. Each lane's effect on any state before or after it is
+    a small matrix, so lanes join exactly; only vectors are kept for the words.
     """
     n, k = emission.shape
     steps = max(1, int(n ** 0.5))
@@ -68,30 +69,34 @@ def forward_backward(emission: np.ndarray, transition: np.ndarray, first: np.nda
     def scaled(m: np.ndarray) -> np.ndarray:
         return m / m.max((1, 2), keepdims=True)
 
-    ahead, back = np.empty((steps, lanes, k, k)), np.empty((steps, lanes, k, k))
-    state = np.broadcast_to(np.eye(k), (lanes, k, k))
+    whole = np.broadcast_to(np.eye(k), (lanes, k, k))
     for s in range(steps):
-        moved = state @ move
+        moved = whole @ move
         new = begins[:, s]
-        moved[new] = state[new].sum(2, keepdims=True) / k
-        ahead[s] = state = scaled(moved * score[:, s, None, :])
-    state = np.broadcast_to(np.eye(k), (lanes, k, k))
-    for s in range(steps - 1, -1, -1):
-        back[s] = state
-        onward = score[:, s, :, None] * state
-        new = begins[:, s]
-        state = move @ onward
-        state[new] = onward[new].sum(1, keepdims=True) / k
-        state = scaled(state)
+        moved[new] = whole[new].sum(2, keepdims=True) / k
+        whole = scaled(moved * score[:, s, None, :])
     before, after = np.ones((lanes, k)) / k, np.ones((lanes, k))
     for i in range(1, lanes):
-        v = before[i - 1] @ ahead[-1, i - 1]
+        v = before[i - 1] @ whole[i - 1]
         before[i] = v / v.sum()
-        v = state[-i] @ after[-i]
+        v = whole[-i] @ after[-i]
         after[-i - 1] = v / v.max()
-    alpha = np.einsum("lk,slkj->lsj", before, ahead).reshape(-1, k)[:n]
-    beta = np.einsum("slkj,lj->lsk", back, after).reshape(-1, k)[:n]
-    alpha /= alpha.sum(1, keepdims=True)
+    alpha, beta = np.empty((lanes, steps, k)), np.empty((lanes, steps, k))
+    for s in range(steps):
+        moved = before @ move
+        new = begins[:, s]
+        moved[new] = before[new].sum(1, keepdims=True) / k
+        before = moved * score[:, s]
+        before /= before.sum(1, keepdims=True)
+        alpha[:, s] = before
+    for s in range(steps - 1, -1, -1):
+        beta[:, s] = after
+        onward = score[:, s] * after
+        new = begins[:, s]
+        after = onward @ move.T
+        after[new] = onward[new].sum(1, keepdims=True) / k
+        after /= after.max(1, keepdims=True)
+    alpha, beta = alpha.reshape(-1, k)[:n], beta.reshape(-1, k)[:n]
     both = alpha * beta
     inner = ~first[1:]
     left, right = alpha[:-1][inner], (score.reshape(-1, k)[:n] * beta)[1:][inner]
@@ -187,7 +192,7 @@ def with_languages(docs: DataFrame, labelled: DataFrame, name: str, per_language
     model = fit_language_model(training_passages(labelled, per_language, n_words))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def labelled_batches(texts: pd.Series) -> Iterator[list[list[str]]]:
+    def labelled_batches(texts: list[str | None]) -> Iterator[list[list[str]]]:
         batch, size = [], 0
         for text in texts:
             words = words_of((text or "").lower())
@@ -198,11 +203,13 @@ def with_languages(docs: DataFrame, labelled: DataFrame, name: str, per_language
             size += len(words)
         yield batch
 
-    @F.pandas_udf("lang_pred string, score double, shares map<string, double>")
-    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "shares": pa.map_(pa.string(), pa.float64())})
+
+    @F.arrow_udf("lang_pred string, score double, shares map<string, double>")
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         table = WordTable(known.describe)
-        for texts in batches:
+        for texts in text_slices(batches):
             rows = []
             for batch in labelled_batches(texts):
                 sizes = np.array([len(b) for b in batch], np.int64)
@@ -218,11 +225,11 @@ def with_languages(docs: DataFrame, labelled: DataFrame, name: str, per_language
                 for size, share in zip(sizes, mean):
                     if size and known.languages:
                         best = int(share.argmax())
-                        rows.append((known.languages[best], min(1.0, float(share[best])),
-                                     dict(zip(known.languages, share.tolist()))))
+                        rows.append({"lang_pred": known.languages[best], "score": min(1.0, float(share[best])),
+                                     "shares": list(zip(known.languages, share.tolist()))})
                     else:
-                        rows.append(("und", 0.0, {}))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score", "shares"])
+                        rows.append({"lang_pred": "und", "score": 0.0, "shares": []})
+            yield pa.array(rows, kind)
 
     return docs.withColumn(name, identified("text"))
 

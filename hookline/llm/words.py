@@ -67,8 +67,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mixed(joined[:count])
 
 
-def text_slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | None]]:
-    """The texts (UTF-8) of Arrow batches, ``SLICE`` at a time. Word hashes held for them go at the end."""
+def text_slices(batches: Iterator[pa.Array]) -> Iterator[list[bytes | str | None]]:
+    """The texts of Arrow batches (UTF-8 if they are binary), ``SLICE`` at a time. Word hashes held for them go at the end."""
     for batch in batches:
         for start in range(0, len(batch), SLICE):
             yield batch.slice(start, SLICE).to_pylist()
