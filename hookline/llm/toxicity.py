@@ -2,15 +2,17 @@
 
 Texts are vectors of all character runs that the examples hold, weighted by TF-IDF and by how
 unevenly a run is spread over toxic and other examples; a run of few examples counts too.
-The examples lie in inverted lists. What rare terms add to each cosine is summed directly;
-lists of frequent terms are cut into blocks, where the largest weight of each term bounds the
-rest of the cosine, so blocks are skipped and the nearest examples are still exact.
+What rare terms add to each cosine is summed from inverted lists. Frequent terms are a matrix
+product of many texts with all examples, in single precision; every example that its rounding
+leaves in question is then compared exactly, so the nearest ones are exact.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 
 from hookline.llm.near_duplicates import shingles
 from hookline.llm.samples import labelled_sample
+from hookline.llm.words import window_hashes
 from hookline.session import materialize
 
 RUN = 5
 BLOCK = 64
 #: A term is frequent if at least one in so many examples holds it.
 FREQUENT = 16
+#: Characters of texts that are searched for terms and compared with the examples at once; a longer text
+#: is taken by itself.
+BATCH_CHARS = 1_000_000
 
 
 def character_runs(word: str) -> set[str]:
@@ -39,25 +45,73 @@ def bare_word(word: str) -> str:
     return word.strip(".,;:!?\"'()")
 
 
-class TermFinder(dict):
-    """Numbers of the known terms in each word met; emptied at ``limit`` words."""
+def text_batches(texts: pd.Series) -> Iterator[list[str]]:
+    """The texts, null ones empty, in batches of about ``BATCH_CHARS`` characters."""
+    batch, size = [], 0
+    for text in texts:
+        text = text or ""
+        if batch and size + len(text) > BATCH_CHARS:
+            yield batch
+            batch, size = [], 0
+        batch.append(text)
+        size += len(text)
+    if batch:
+        yield batch
 
-    limit = 200_000
 
-    def __init__(self, terms: dict[str, int]):
-        self.terms = terms
+def run_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``RUN`` characters in each text, and the text's place in the list.
+    A shorter text is one run, filled up with spaces, which no word holds."""
+    texts = [t.ljust(RUN) for t in texts]
+    characters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64) - RUN + 1)
+    return window_hashes(characters, RUN)[np.arange(len(owner)) + owner * (RUN - 1)], owner
+
+
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` consecutive numbers from each ``starts[i]``, in one row."""
+    return np.repeat(starts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+
+
+class TermFinder:
+    """Finds the known terms in texts by 64-bit hashes."""
 
-    def __missing__(self, word: str) -> np.ndarray:
-        if len(self) >= self.limit:
-            self.clear()
-        found = self[word] = np.array(
-            [self.terms[r] for r in character_runs(bare_word(word)) if r in self.terms], np.int32)
-        return found
+    def __init__(self, terms: dict[str, int]):
+        hashes = run_hashes(list(terms))[0]
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], np.fromiter(terms.values(), np.int64)[order]
+
+    def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of the text, number of the term and how many words hold it, in this order."""
+        places: dict[str, int] = defaultdict()
+        places.default_factory = places.__len__  # a new word gets the next place
+        words, sizes = [], []
+        for text in texts:
+            own = text.lower().split()
+            words += map(places.__getitem__, own)
+            sizes.append(len(own))
+        hashes, owner = run_hashes([f"^{bare_word(w)}$" for w in places])
+        at, n = np.searchsorted(self.hashes, hashes), max(1, len(self.hashes))
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        pairs = np.sort(owner[known] * n + self.numbers[at[known]])
+        owner, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n)  # a word holds a term once
+        held = np.bincount(owner, minlength=len(places))
+        words = np.array(words, np.int64)
+        each = held[words]
+        text = np.repeat(np.repeat(np.arange(len(texts)), sizes), each)
+        found, times = np.unique(text * n + term[stretches((held.cumsum() - held)[words], each)], return_counts=True)
+        return *np.divmod(found, n), times
+
+    def counts_of_each(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The known terms of every text, in order, and how many of its words hold each."""
+        text, terms, times = self.find(texts)
+        ends = np.searchsorted(text, np.arange(1, len(texts)))
+        return list(zip(np.split(terms, ends), np.split(times, ends)))
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The known terms of a text, in order, and how often each occurs."""
-        found = [self[w] for w in (text or "").lower().split()]
-        return np.unique(np.concatenate(found or [np.empty(0, np.int32)]), return_counts=True)
+        """The same for one text."""
+        return self.counts_of_each([text or ""])[0]
 
 
 @dataclass
@@ -80,8 +134,10 @@ class ExampleIndex:
     owners: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
     parts: np.ndarray = field(default_factory=lambda: np.empty(0, np.float32))
 
-    def __post_init__(self):
-        self.highest = self.lists.max(2, initial=0)
+    @cached_property
+    def frequent(self) -> np.ndarray:
+        """Weights of the frequent terms, one row for each example."""
+        return np.ascontiguousarray(self.lists.swapaxes(1, 2)).reshape(len(self.lists) * BLOCK, -1)
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Weights of a text's terms in its unit vector."""
@@ -89,46 +145,57 @@ class ExampleIndex:
         return values / np.sqrt((values ** 2).sum())
 
     def rare_sums(self, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """What terms after the frequent ones add to each example's cosine (block, example)."""
-        blocks = len(self.lists)
+        """What terms after the frequent ones add to each example's cosine."""
         size = self.starts[terms + 1] - self.starts[terms]
-        at = np.repeat(self.starts[terms] - size.cumsum() + size, size) + np.arange(size.sum())
-        sums = np.bincount(self.owners[at], np.repeat(values, size) * self.parts[at], blocks * BLOCK)
-        return sums.reshape(blocks, BLOCK)
-
-    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine above 0 (ties: the first) and their cosines."""
-        frequent = terms < self.lists.shape[1]
-        sums = self.rare_sums(terms[~frequent] - self.lists.shape[1], values[~frequent])
-        terms, values = terms[frequent], values[frequent]
-        bound = self.highest[:, terms] @ values + sums.max(1, initial=0)
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(cosines) == k and bound[block] < cosines[-1]:
-                break
-            found = values @ self.lists[block, terms] + sums[block]
-            at = np.flatnonzero(found > (0 if len(cosines) < k else np.nextafter(cosines[-1], 0)))
-            if not len(at):
-                continue
-            places = np.append(places, block * BLOCK + at)
-            cosines = np.append(cosines, found[at])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list[int], list[float]]:
-        """Calibrated chance of toxicity, and the examples and cosines it rests on.
+        at = stretches(self.starts[terms], size)
+        return np.bincount(self.owners[at], np.repeat(values, size) * self.parts[at], len(self.lists) * BLOCK)
+
+    def frequent_sums(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent terms of each (terms, values) add to the cosines (text, example), rounded."""
+        texts = np.zeros((len(vectors), self.lists.shape[1]), np.float32)
+        for text, (terms, values) in zip(texts, vectors):
+            often = terms < len(text)
+            text[terms[often]] = values[often]
+        return texts @ self.frequent.T
+
+    def nearest(self, terms: np.ndarray, values: np.ndarray, k: int, rounded: np.ndarray | None = None
+                ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of highest cosine above 0 (ties: the first) and their cosines.
+
+        ``rounded`` is the text's row of ``frequent_sums``, if it is known."""
+        if rounded is None:
+            rounded = self.frequent_sums([(terms, values)])[0]
+        often = terms < self.lists.shape[1]
+        rare = self.rare_sums(terms[~often] - self.lists.shape[1], values[~often])
+        terms, values = terms[often], values[often]
+        about = rounded + rare
+        least = np.partition(about, -k)[-k] if len(about) > k else 0
+        # no weight is negative, so rounding moves a sum by less than this share of it
+        share = 2 * (len(terms) + 2) * np.finfo(np.float32).eps
+        places = np.flatnonzero((about > 0) & (about >= least * (1 - share)))
+        cosines = (self.frequent[places[:, None], terms] * values).sum(1) + rare[places]
+        best = np.lexsort((places, -cosines))[:k]
+        return places[best], cosines[best]
+
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[float, list[int], list[float]]]:
+        """Calibrated chance of toxicity of texts given as (terms, counts), and the examples and
+        cosines it rests on.
 
         Examples vote with their squared cosine times the rows they stand for; one more vote
         goes to the rate among all labelled rows, the only vote for a text without a known term.
         """
-        if not len(terms):
-            return self.prior, [], []
-        places, cosines = self.nearest(terms, self.vector(terms, counts), k)
-        votes = cosines ** 2 * self.weight[places]
-        unit = self.weight.mean()
-        chance = ((votes * self.toxic[places]).sum() + unit * self.prior) / (votes.sum() + unit)
-        return float(chance), self.ids[places].tolist(), cosines.tolist()
+        vectors = [(terms, self.vector(terms, counts)) for terms, counts in texts]
+        scores = []
+        for (terms, values), rounded in zip(vectors, self.frequent_sums(vectors)):
+            if not len(terms):
+                scores.append((self.prior, [], []))
+                continue
+            places, cosines = self.nearest(terms, values, k, rounded)
+            votes = cosines ** 2 * self.weight[places]
+            unit = self.weight.mean()
+            chance = ((votes * self.toxic[places]).sum() + unit * self.prior) / (votes.sum() + unit)
+            scores.append((float(chance), self.ids[places].tolist(), cosines.tolist()))
+        return scores
 
 
 def document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
@@ -138,8 +205,8 @@ def document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder, n = TermFinder(shared.value), np.zeros(len(shared.value), np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                n[finder.counts(text)[0]] += 1
+            for texts in text_batches(batch["text"]):
+                n += np.bincount(finder.find(texts)[1], minlength=len(n))
         yield pd.DataFrame({"term": np.flatnonzero(n), "n": n[n > 0]})
 
     found = docs.select("text").mapInPandas(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
@@ -187,11 +254,11 @@ def build_example_index(docs: DataFrame, labels: DataFrame, per_label: int = 200
     @F.pandas_udf("terms array<int>, times array<long>")
     def counted(texts: pd.Series) -> pd.DataFrame:
         finder = TermFinder(shared.value)
-        return pd.DataFrame([finder.counts(t) for t in texts], columns=["terms", "times"])
+        return pd.DataFrame([c for batch in text_batches(texts) for c in finder.counts_of_each(batch)], columns=["terms", "times"])
 
     rows = sample.select("doc_id", "toxic", "weight", counted("text").alias("c")).select(
         "doc_id", "toxic", "weight", "c.*").toPandas()
-    rows["lead"] = [tuple(t[:50]) for t in rows["terms"]]  # texts with like words share a block
+    rows["lead"] = [tuple(t[:50]) for t in rows["terms"]]  # of examples equally near, the first counts
     rows = rows.sort_values(["lead", "doc_id"], kind="stable")
     weight, toxic = rows["weight"].to_numpy(float), rows["toxic"].to_numpy(float)
     prior = float((toxic * weight).sum() / weight.sum()) if len(rows) else 0.5
@@ -222,7 +289,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 15) -> DataFra
         known = shared.value
         finder = TermFinder(known.terms)
         for texts in batches:
-            yield pd.DataFrame([known.score(*finder.counts(t), k) for t in texts],
-                               columns=["score", "examples", "cosines"])
+            rows = []
+            for batch in text_batches(texts):
+                rows += known.score(finder.counts_of_each(batch), k)
+            yield pd.DataFrame(rows, columns=["score", "examples", "cosines"])
 
     return docs.select("doc_id", scored("text").alias("r")).select("doc_id", "r.*")
