@@ -90,3 +90,11 @@ def test_many_small_files_cost_the_feature_stream_one_batch(spark, small, tmp_pa
     start_feature_stream(spark, source, certs, sink, state).awaitTermination()
     assert len(glob.glob(f"{state}/commits/[0-9]*")) == 1
     assert _rows(spark.read.parquet(sink), "fetch_id") == _rows(fetch_feature_rows(pages.dropDuplicates(["fetch_id"]), certs), "fetch_id")
+
+
+def test_no_batch_sends_the_certificates_through_the_driver(spark, small, tmp_path, capsys):
+    query = start_feature_stream(spark, table_path(small, "crawled_pages"), read_tls_certs(spark, small), str(tmp_path / "sink"), str(tmp_path / "state"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
