@@ -18,9 +18,10 @@ def score_fetches(fetches: DataFrame, study: StoredStudy, urls: DataFrame, robot
     """Score every successful, permitted fetch by its own page, once for each listed record with
     its URL, or once without a record: fetch_id, record_id, url, fetched_at, score, prediction.
 
-    Works on a stream as on a table. A fetch delivered again gives no further row."""
-    permitted = robots_allowed(fetches, robots, "url").where("allowed").select(*fetches.columns)
-    pages = fetch_feature_rows(permitted, certs).dropDuplicates(["fetch_id"])
+    Works on a stream as on a table. A fetch delivered again gives no further row. Pages are parsed
+    before anything is joined, so no page text is shuffled."""
+    parsed = fetch_feature_rows(fetches, certs)
+    pages = robots_allowed(parsed, robots, "url").where("allowed").select(*parsed.columns).dropDuplicates(["fetch_id"])
     listed = urls.select("record_id", F.col("URL").alias("_listed"), *ATTRIBUTE_NAMES)
     rows = pages.join(listed, pages["url"] == listed["_listed"], "left")
     return study.score(rows.select("fetch_id", "record_id", "url", "fetched_at", *FEATURE_NAMES, *ATTRIBUTE_NAMES))

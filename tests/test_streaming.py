@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from hookline.operators.pages import latest_page_per_url, page_features
 from hookline.schema import FEATURE_NAMES
-from hookline.sources.tables import read_crawled_pages, read_tls_certs, table_path
+from hookline.sources.tables import read_crawled_pages, read_robots_files, read_tls_certs, read_url_records, table_path
 from hookline.streaming import features as streaming
 from hookline.streaming.features import fetch_feature_rows, merge_page_features, start_feature_stream, upsert_batches
 from hookline.streaming.progress import crawl_progress, read_progress, start_progress_stream
+from hookline.streaming.scores import score_fetches
 
 
 def _rows(df, key):
@@ -98,3 +99,18 @@ def test_no_batch_sends_the_certificates_through_the_driver(spark, small, tmp_pa
     query.explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_scoring_shuffles_no_page_text(spark, small, capsys):
+    class Unscored:
+        score = staticmethod(lambda rows: rows)
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        score_fetches(read_crawled_pages(spark, small), Unscored, read_url_records(spark, small),
+                      read_robots_files(spark, small), read_tls_certs(spark, small)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert moved and not any("fetch_id#" in part and ("body#" in part or "html#" in part) for part in moved)
