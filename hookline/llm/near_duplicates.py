@@ -81,6 +81,9 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.StructArray.from_arrays(
                 [pa.array(map(_set_id, sets), pa.int64()), list_array(sets)], ["node", "shingles"])
 
+    # Spark copies a deterministic function into the null filter of the join below, which hashes every text
+    # of the corpus once more and keeps a second Python worker busy in each task.
+    whole = whole.asNondeterministic()
     near = with_match_flag(docs.select("doc_id", "text"), F.col("doc_id"), wanted.select("doc_id"), "near")
     return (near.where("near and text is not null").select(whole(F.col("text").cast("binary")).alias("s")).select("s.*")
             .join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]))

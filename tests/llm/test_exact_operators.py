@@ -223,3 +223,9 @@ def test_texts_of_one_template_meet_only_where_they_are_alike(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.component_id for r in near_duplicates.find_near_duplicates(docs, width=2, percent=80).collect()}
     assert got == {i: i - 400 if i >= 400 else i for i in range(425)}
+
+
+def test_whole_sets_are_made_once(spark, docs, capsys):
+    wanted = near_duplicates.shingle_sketches(docs, 2).where("set_id is not null").selectExpr("set_id as node", "doc_id").checkpoint()
+    near_duplicates._full_sets(docs, wanted, 2).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
